@@ -115,15 +115,9 @@ def mart_marketing_performance(orders: DataFrame, lines: DataFrame, channel: Col
     return marketing_performance(orders, lines, channel if channel is not None else channel_by_order_id("order_id"))
 
 
-def _customer_stats(orders: DataFrame, lines: DataFrame, fanout: bool) -> DataFrame:
-    """Per customer: order counts, dates, revenue, average, units, products and top vendor.
-
-    With ``fanout`` the revenue figures repeat each order row once per line of its order,
-    as a left join of orders to lines would; otherwise each order row counts once.
-    Computed from per-(customer, order) and per-(order, vendor, product) aggregates, so
-    no (order row x line) pair is ever materialized and every aggregate is partially
-    computed before its shuffle.
-    """
+def _order_groups(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per (customer, order) aggregates of completed order rows and per (order, vendor,
+    product) aggregates of completed lines."""
     o = completed(orders).where(F.col("customer_id").isNotNull())
     l = completed(lines)
     per_order = o.groupBy("customer_id", "order_id").agg(
@@ -135,6 +129,34 @@ def _customer_stats(orders: DataFrame, lines: DataFrame, fanout: bool) -> DataFr
     )
     line_groups = l.groupBy("order_id", "vendor", "product_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_qty"))
+    return per_order, line_groups
+
+
+def _top_vendor(order_lines: DataFrame) -> DataFrame:
+    """Most frequent vendor per customer over (order row, line) pairs: each order row
+    votes once per line, and an order without lines votes once for NULL."""
+    return top_value(order_lines, ["customer_id"], "vendor",
+                     weight=F.col("_rows") * F.coalesce(F.col("_lines"), F.lit(1)),
+                     out="top_vendor", count_out="vendor_count")
+
+
+def customer_top_vendor(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """(customer_id, top_vendor, vendor_count) over each buyer's (order row, line) pairs."""
+    per_order, line_groups = _order_groups(orders, lines)
+    order_lines = per_order.select("customer_id", "order_id", "_rows").join(line_groups, "order_id", "left")
+    return _top_vendor(order_lines)
+
+
+def _customer_stats(orders: DataFrame, lines: DataFrame, fanout: bool) -> DataFrame:
+    """Per customer: order counts, dates, revenue, average, units, products and top vendor.
+
+    With ``fanout`` the revenue figures repeat each order row once per line of its order,
+    as a left join of orders to lines would; otherwise each order row counts once.
+    Computed from per-(customer, order) and per-(order, vendor, product) aggregates, so
+    no (order row x line) pair is ever materialized and every aggregate is partially
+    computed before its shuffle.
+    """
+    per_order, line_groups = _order_groups(orders, lines)
     per_order_lines = line_groups.groupBy("order_id").agg(
         F.sum("_lines").alias("_n_lines"), F.sum("_qty").alias("_units"))
     weighted = per_order.join(per_order_lines, "order_id", "left")
@@ -150,8 +172,7 @@ def _customer_stats(orders: DataFrame, lines: DataFrame, fanout: bool) -> DataFr
     order_lines = per_order.select("customer_id", "order_id", "_rows").join(line_groups, "order_id", "left")
     products = order_lines.where(F.col("product_id").isNotNull()).groupBy("customer_id").agg(
         F.count_distinct("product_id").cast("long").alias("unique_products_bought"))
-    vendor = top_value(order_lines, ["customer_id"], "vendor",
-                       weight=F.col("_rows") * F.coalesce(F.col("_lines"), F.lit(1)), out="top_vendor")
+    vendor = _top_vendor(order_lines)
     return stats.join(products, "customer_id", "left").join(vendor, "customer_id", "left").select(
         "customer_id", "total_orders", "first_order_date", "last_order_date",
         to_money(F.col("_revenue")).alias("total_revenue"),

@@ -69,22 +69,25 @@ def strict_bigint(text: Column, what: str) -> Column:
                   F.raise_error(F.concat(F.lit(f"not an integer {what}: "), text))).otherwise(value)
 
 
-def line_item_elements(raw_orders: DataFrame, with_index: bool = False) -> DataFrame:
+def line_item_elements(raw_orders: DataFrame, with_index: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Live orders' key columns with one row per element of ``line_items`` (as VARIANT).
 
     NULL, ``[]`` and text that is not a JSON array give no row.
     """
     items = json_array(parse_json_text("line_items"))
     gen = F.posexplode(items).alias("line_index", "item") if with_index else F.explode(items).alias("item")
-    return live_orders(raw_orders).select(*_order_keys(), gen)
+    return live_orders(raw_orders).select(*_order_keys(), *extra, gen)
 
 
-def stg_order_lines(raw_orders: DataFrame) -> DataFrame:
-    """Typed line items of live orders; ``line_total`` is quantity times unit price."""
+def stg_order_lines(raw_orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed line items of live orders; ``line_total`` is quantity times unit price.
+
+    ``extra`` carries further columns of the order row (e.g. its currency) onto each line.
+    """
     item = F.col("item")
     quantity = strict_bigint(json_scalar(item, "quantity"), "quantity")
     unit_price = to_money(json_scalar(item, "price"))
-    return line_item_elements(raw_orders).select(
+    return line_item_elements(raw_orders, extra=extra).select(
         "order_id", "order_date", "order_month", "is_completed",
         json_scalar(item, "id").alias("line_item_id"),
         json_scalar(item, "product_id").alias("product_id"),
@@ -96,6 +99,7 @@ def stg_order_lines(raw_orders: DataFrame) -> DataFrame:
         unit_price.alias("unit_price"),
         to_money(json_scalar(item, "total_discount")).alias("total_discount"),
         to_money(quantity * unit_price).alias("line_total"),
+        *extra,
     )
 
 
@@ -124,7 +128,7 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def _successful_refund_amounts(transactions: Column) -> Column:
+def successful_refund_amount(transactions: Column) -> Column:
     """Exact sum of ``amount`` over refund transactions that succeeded; 0 when none;
     NULL when the text is not a JSON array."""
     elems = json_array(parse_json_text(transactions))
@@ -151,7 +155,7 @@ def stg_refunds(raw_refunds: DataFrame) -> DataFrame:
         F.col("order_id").cast("string").alias("order_id"),
         "created_at",
         utc_date("created_at").alias("refund_date"),
-        _successful_refund_amounts(F.col("transactions")).alias("refund_amount"),
+        successful_refund_amount(F.col("transactions")).alias("refund_amount"),
         _refund_currency(F.col("transactions")).alias("currency"),
         F.when(lines.isNotNull(), qty).alias("refunded_quantity"),
     )
