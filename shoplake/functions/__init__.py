@@ -20,6 +20,7 @@ from shoplake.functions.columns import (
 )
 from shoplake.functions.json import (
     json_array,
+    json_fields,
     json_is_array,
     json_is_object,
     json_scalar,
@@ -34,6 +35,7 @@ __all__ = [
     "digits_key",
     "is_paid",
     "json_array",
+    "json_fields",
     "json_is_array",
     "json_is_object",
     "json_scalar",

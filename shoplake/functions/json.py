@@ -28,6 +28,23 @@ def json_scalar(doc: Column, key: str) -> Column:
     return F.when(~nested, F.try_variant_get(doc, _path(key), "string"))
 
 
+def json_fields(doc: Column, keys: list[str]) -> dict[str, Column]:
+    """Scalars at several top-level keys of one parsed document, by the scalar rule.
+
+    The object is cast once to a struct of VARIANT fields, so each key is located once
+    and then typed, instead of searching the document once per test and per value.
+    """
+    spec = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
+    fields = F.try_variant_get(doc, "$", spec)
+    out = {}
+    for k in keys:
+        sub = fields[k]
+        kind = F.schema_of_variant(sub)
+        nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        out[k] = F.when(~nested, F.try_variant_get(sub, "$", "string"))
+    return out
+
+
 def json_is_object(doc: Column) -> Column:
     """True when a parsed document is a JSON object, false otherwise (NULL document gives false)."""
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))

@@ -11,6 +11,7 @@ from shoplake.functions import (
     contains_ci,
     is_paid,
     json_array,
+    json_fields,
     json_scalar,
     month_start,
     parse_json_text,
@@ -37,7 +38,7 @@ def _order_keys() -> list[Column]:
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """Live orders of every status with customer id, billing location and completion flag."""
     customer = parse_json_text("customer")
-    billing = parse_json_text("billing_address")
+    billing = json_fields(parse_json_text("billing_address"), ["city", "country_code"])
     order_id, order_date, order_month, is_completed = _order_keys()
     return live_orders(raw_orders).select(
         order_id,
@@ -53,8 +54,8 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
         "total_discounts",
         "total_tax",
         "currency",
-        json_scalar(billing, "city").alias("billing_city"),
-        json_scalar(billing, "country_code").alias("billing_country"),
+        billing["city"].alias("billing_city"),
+        billing["country_code"].alias("billing_country"),
         "line_items",
         "tags",
         "source_name",
@@ -84,25 +85,28 @@ def stg_order_lines(raw_orders: DataFrame, extra: tuple[str, ...] = ()) -> DataF
 
     ``extra`` carries further columns of the order row (e.g. its currency) onto each line.
     """
-    item = F.col("item")
-    quantity = strict_bigint(json_scalar(item, "quantity"), "quantity")
-    unit_price = to_money(json_scalar(item, "price"))
+    f = json_fields(F.col("item"), LINE_ITEM_KEYS)
+    quantity = strict_bigint(f["quantity"], "quantity")
+    unit_price = to_money(f["price"])
     return line_item_elements(raw_orders, extra=extra).select(
         "order_id", "order_date", "order_month", "is_completed",
-        json_scalar(item, "id").alias("line_item_id"),
-        json_scalar(item, "product_id").alias("product_id"),
-        json_scalar(item, "variant_id").alias("variant_id"),
-        json_scalar(item, "title").alias("product_title"),
-        json_scalar(item, "sku").alias("sku"),
-        json_scalar(item, "vendor").alias("vendor"),
+        f["id"].alias("line_item_id"),
+        f["product_id"].alias("product_id"),
+        f["variant_id"].alias("variant_id"),
+        f["title"].alias("product_title"),
+        f["sku"].alias("sku"),
+        f["vendor"].alias("vendor"),
         quantity.alias("quantity"),
         unit_price.alias("unit_price"),
-        to_money(json_scalar(item, "total_discount")).alias("total_discount"),
+        to_money(f["total_discount"]).alias("total_discount"),
         to_money(quantity * unit_price).alias("line_total"),
         *extra,
     )
 
 
+LINE_ITEM_KEYS = ["id", "product_id", "variant_id", "title", "sku", "vendor", "quantity", "price", "total_discount"]
+
+
 # Tag words that flag customers (matched as lower-case substrings).
 VIP_TAG = "vip"
 REFERRAL_TAG = "referral"
@@ -110,7 +114,7 @@ REFERRAL_TAG = "referral"
 
 def stg_customers(raw_customers: DataFrame) -> DataFrame:
     """Customers with an id (all versions): acquisition month, address fields, tag flags."""
-    address = parse_json_text("default_address")
+    address = json_fields(parse_json_text("default_address"), ["first_name", "last_name", "city", "country_code"])
     day = utc_date("created_at")
     return raw_customers.where(F.col("id").isNotNull()).select(
         F.col("id").cast("string").alias("customer_id"),
@@ -118,10 +122,10 @@ def stg_customers(raw_customers: DataFrame) -> DataFrame:
         "created_at",
         day.alias("first_seen_date"),
         month_start(day).alias("acquisition_month"),
-        json_scalar(address, "first_name").alias("first_name"),
-        json_scalar(address, "last_name").alias("last_name"),
-        json_scalar(address, "city").alias("city"),
-        json_scalar(address, "country_code").alias("country_code"),
+        address["first_name"].alias("first_name"),
+        address["last_name"].alias("last_name"),
+        address["city"].alias("city"),
+        address["country_code"].alias("country_code"),
         "tags",
         contains_ci("tags", VIP_TAG).alias("is_vip"),
         contains_ci("tags", REFERRAL_TAG).alias("is_referral"),

@@ -36,9 +36,14 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, f"{self.folder}/{name}.parquet", name)
 
+    def spread_table(self, name: str) -> DataFrame:
+        """A table whose parsing dominates (nested JSON) with its input spread over the
+        cluster's cores when the files give fewer splits than cores."""
+        return spread_input(self.table(name))
+
     @cached_property
     def orders(self) -> DataFrame:
-        return self.table("shop_orders")
+        return self.spread_table("shop_orders")
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -69,6 +74,19 @@ class RawTables:
         return self.table("fx_rates")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the scan yields fewer
+    splits than that (a few large files). A scan with enough splits is left as it is, so
+    on a cluster reading many files this adds no shuffle. Filters and column pruning
+    still reach the scan below the repartition."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
+
+
 def utc_instant(value: str | datetime) -> datetime:
     """An ISO timestamp (or datetime) as an aware datetime; a value without offset is UTC."""
     dt = datetime.fromisoformat(value) if isinstance(value, str) else value
