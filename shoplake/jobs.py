@@ -7,6 +7,9 @@ checkpoint folder (``spark.checkpoint.dir``) and return the published table read
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,29 +26,36 @@ from shoplake.plans import (
     refresh,
     staging,
 )
+from shoplake import streaming
 from shoplake.sources.raw import RawTables, load_raw_table, overwrite_table
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
 from shoplake.session import work_path
 
 
 class _Store:
-    """Staged models of one store, built once per job."""
+    """Staged models of one store, built once per job.
+
+    A job's plan reads the staged orders and lines in several branches (measures, top-k
+    lists, joins); they are persisted (memory, spilling to disk) so the JSON is parsed
+    once per job rather than once per branch. A lost cached block is recomputed from the
+    scan.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = RawTables(spark, folder)
         self.folder = folder
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw.orders)
+        return staging.stg_orders(self.raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        return staging.stg_order_lines(self.raw.orders)
+        return staging.stg_order_lines(self.raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw.customers)
+        return staging.stg_customers(self.raw.customers).persist(StorageLevel.MEMORY_AND_DISK)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -69,20 +79,19 @@ class _Store:
 # Staging and marts
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    s = _Store(spark, folder)
-    df = s.orders
+    df = staging.stg_orders(RawTables(spark, folder).orders)
     df.createOrReplaceTempView("stg_orders")
     return df
 
 
 def stg_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    df = _Store(spark, folder).lines
+    df = staging.stg_order_lines(RawTables(spark, folder).orders)
     df.createOrReplaceTempView("stg_order_lines")
     return df
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    df = _Store(spark, folder).customers
+    df = staging.stg_customers(RawTables(spark, folder).customers)
     df.createOrReplaceTempView("stg_customers")
     return df
 
@@ -403,3 +412,28 @@ def daily_refresh(spark: SparkSession, folder: str, target: str = "development",
 
 def checked_refresh(spark: SparkSession, folder: str, target: str = "development") -> DataFrame:
     return refresh.checked_refresh(_Store(spark, folder).tables(), work_path(spark, "warehouse"), target)
+
+
+# Streams
+
+def streaming_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "streaming_orders")
+    table = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
+    return streaming.stream_newest_versions(spark, f"{folder}/shop_orders.parquet", "shop_orders", table,
+                                            f"{root}/checkpoint")
+
+
+def streaming_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "streaming_revenue")
+    table = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
+    return streaming.stream_revenue_monthly(spark, f"{folder}/shop_orders.parquet", table,
+                                            f"{root}/mart_revenue_monthly", f"{root}/checkpoint")
+
+
+def streaming_customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "streaming_ltv")
+    orders = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
+    customers = NewestVersionTable(spark, f"{root}/customers_current", "id", "updated_at")
+    ltv = NewestVersionTable(spark, f"{root}/customer_ltv", "customer_id", "customer_id")
+    return streaming.stream_customer_ltv(spark, f"{folder}/shop_orders.parquet", f"{folder}/shop_customers.parquet",
+                                         orders, customers, ltv, f"{root}/checkpoint")

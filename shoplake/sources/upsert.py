@@ -55,9 +55,32 @@ class NewestVersionTable:
             existing = self.spark.read.parquet(f"{self.path}/data").join(touched, BUCKET, "left_semi")
             batch = existing.select(*batch.columns).unionByName(batch)
         merged = cut_lineage(latest_per_key(batch, [self.key], self.order_by))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        self._write_buckets(merged)
+
+    def _write_buckets(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(BUCKET).parquet(f"{self.path}/data")
 
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace every row whose key is in ``keys`` by the rows of ``rows`` (which hold
+        only such keys); other keys in the same buckets are kept. Rewrites only the
+        buckets the keys fall in."""
+        keys = keys.select(self.key).where(F.col(self.key).isNotNull()).distinct() \
+            .withColumn(BUCKET, self._bucket(F.col(self.key)))
+        rows = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
+        current = self.read()
+        if current is not None:
+            touched = keys.select(BUCKET).distinct()
+            kept = self.spark.read.parquet(f"{self.path}/data").join(touched, BUCKET, "left_semi") \
+                .join(keys.select(self.key), self.key, "left_anti")
+            rows = kept.select(*rows.columns).unionByName(rows)
+            # Buckets whose keys all disappeared still have to be emptied.
+            emptied = touched.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
+            for r in emptied:
+                self.spark.createDataFrame([], rows.schema).write.mode("overwrite") \
+                    .parquet(f"{self.path}/data/{BUCKET}={r[BUCKET]}")
+        self._write_buckets(cut_lineage(rows))
+
     def merged_through(self) -> str | None:
         """Label of the last merged batch, or None."""
         try:
