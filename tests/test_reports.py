@@ -191,3 +191,23 @@ def test_order_channel_utm(spark, odd):
     got = Counter((r["order_id"], r["utm_source"], r["channel_source"])
                   for r in jobs.order_channel_utm(spark, odd["folder"]).collect())
     assert got == want
+
+
+def test_sketches_within_their_error_bounds(spark, odd):
+    rows = [o for o in brute.stg_orders(odd["orders"]) if o["is_completed"]]
+    by_month = defaultdict(list)
+    for o in rows:
+        by_month[o["order_month"]].append(o)
+    topk = {r["order_month"]: r for r in jobs.revenue_monthly_approx_topk(spark, odd["folder"]).collect()}
+    distinct = {r["order_month"]: r["approx_unique_customers"]
+                for r in jobs.approx_unique_customers_monthly(spark, odd["folder"]).collect()}
+    assert set(topk) == set(by_month) == set(distinct)
+    for m, os_ in by_month.items():
+        n = len(os_)
+        for col, field in (("top_countries", "billing_country"), ("top_cities", "billing_city")):
+            true = Counter(o[field] for o in os_)
+            assert len(topk[m][col]) == min(3, len(true))
+            for e in topk[m][col]:
+                assert abs(e["count"] - true[e["value"]]) <= 0.01 * n
+        exact = len({o["customer_id"] for o in os_ if o["customer_id"] is not None})
+        assert abs(distinct[m] - exact) <= 0.05 * exact
