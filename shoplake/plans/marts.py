@@ -208,8 +208,8 @@ def customer_ltv(customers: DataFrame, orders: DataFrame, lines: DataFrame, fano
 
 
 def mart_customer_ltv(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Customer LTV as the store's reference SQL computes it: order revenue repeats once
-    per line of the order (the line fan-out), which also drives the tier."""
+    """Customer LTV with the line fan-out: an order's revenue repeats once per line of the
+    order, as a left join of orders to lines gives; the fan-out also drives the tier."""
     return customer_ltv(customers, orders, lines, fanout=True)
 
 
