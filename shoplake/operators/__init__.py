@@ -4,15 +4,18 @@ from shoplake.operators.topk import top_k_frequent, top_value
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.history import type2_history
 from shoplake.operators.asof import asof_join
-from shoplake.operators.components import connected_components
+from shoplake.operators.components import connected_components, link_components
+from shoplake.operators.positions import add_position
 from shoplake.operators.scoring import rank_score
 from shoplake.operators.nulljoin import join_null_safe
 
 __all__ = [
+    "add_position",
     "asof_join",
     "connected_components",
     "join_null_safe",
     "latest_per_key",
+    "link_components",
     "rank_score",
     "top_k_frequent",
     "top_value",

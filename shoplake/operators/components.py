@@ -1,4 +1,4 @@
-"""Connected components of a node–key bipartite graph by min-label propagation."""
+"""Connected components of links, and of nodes that share keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,30 +6,42 @@ from pyspark.sql import functions as F
 from shoplake.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_iterations: int = 50,
-                         checkpoint_every: int = 3) -> DataFrame:
-    """Label each node with the smallest node id reachable through shared keys.
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Each linked node with the smallest node reachable from it: columns (node, component).
 
-    ``edges`` holds (node, key) pairs; two nodes are linked when they share a key, and
-    links are followed transitively. Each round is two aggregations with map-side
-    partial aggregation (min label per key, then min label per node), so a key shared by
-    a huge number of nodes is reduced per task before any shuffle. Rounds stop when no
-    label changes; lineage is cut periodically through the session's checkpoint folder.
-    Returns (node, component) for every node of ``edges``.
+    ``links`` are pairs of nodes in columns ``a`` and ``b``; pairs with a NULL or a node linked
+    to itself add nothing. Every round first points the larger neighbours of a node at its smallest
+    neighbour, then the smaller ones, and so shortens all chains at once: the number of rounds
+    grows with the logarithm of the longest chain. Rounds go on until nothing changes. Only links
+    are shuffled, and minima are taken per task before a shuffle.
     """
-    e = edges.where(F.col(node).isNotNull() & F.col(key).isNotNull()).select(node, key).distinct()
-    labels = e.select(node).distinct().withColumn("_label", F.col(node))
-    labels = cut_lineage(labels)
-    for i in range(max_iterations):
-        key_label = e.join(labels, node).groupBy(key).agg(F.min("_label").alias("_klabel"))
-        proposed = e.join(key_label, key).groupBy(node).agg(F.min("_klabel").alias("_new"))
-        nxt = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"))
-        nxt = cut_lineage(nxt) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.join(labels.withColumnRenamed("_label", "_old"), node) \
-            .where(F.col("_label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = nxt
-        if changed == 0:
+    pairs = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
+    pairs, seen = cut_lineage(pairs), None
+    while True:
+        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == seen or not state[0]:
             break
-    return labels.withColumnRenamed("_label", "component")
+        seen = state
+        both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(pairs.select("lo", "hi"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("v_min")).select("u", F.least("u", "v_min").alias("low"))
+        pairs = both.where("v > u").join(smallest, "u").select(F.col("v").alias("hi"), F.col("low").alias("lo")).distinct()
+        smallest = pairs.groupBy("hi").agg(F.min("lo").alias("low"))
+        moved = pairs.join(smallest, "hi").where("lo != low").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+        pairs = cut_lineage(moved.union(smallest).distinct())
+    roots = pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
+
+
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
+    """Label each node with the smallest node reachable through shared keys.
+
+    ``edges`` holds (node, key) pairs; two nodes are linked when they share a key, and links are
+    followed transitively. Each node is linked to the smallest node of each of its keys, so a key
+    shared by many nodes gives one link per node. Returns (node, component) for every node that
+    has a key.
+    """
+    known = edges.where(F.col(node).isNotNull() & F.col(key).isNotNull()).select(node, key)
+    shared = known.groupBy(key).agg(F.min(node).alias("_low"), F.max(node).alias("_high")).where("_low != _high")
+    found = link_components(known.join(shared, key).select(node, "_low"), node, "_low").withColumnRenamed("node", node)
+    return known.select(node).distinct().join(found, node, "left") \
+        .select(node, F.coalesce("component", node).alias("component"))

@@ -3,36 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.positions import range_sorted, running_start
+
 
 def _prefix_counts(values: DataFrame, col: str, descending: bool) -> DataFrame:
     """For each distinct value: how many rows hold a strictly 'better' value.
 
-    The distinct values are range-partitioned and sorted across tasks; per-partition
-    totals (one row per partition) give each partition's offset, and a running sum inside
-    each partition completes the prefix. No step gathers all values into one task.
+    The distinct values are range-partitioned, sorted and materialized; per-partition totals (one
+    row per partition) give each partition's offset, and a running sum inside each partition
+    completes the prefix. No step gathers all values into one task.
     """
     counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    sort_col = F.col(col).desc() if descending else F.col(col).asc()
-    ranged = counts.repartitionByRange(sort_col).sortWithinPartitions(sort_col) \
-        .withColumn("_part", F.spark_partition_id())
-    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_part_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    inside = Window.partitionBy("_part").orderBy(sort_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = range_sorted(counts, F.col(col).desc() if descending else F.col(col).asc())
+    offsets = running_start(ranged.groupBy("_part").agg(F.sum("_n").alias("_part_n")), "_part", "_part_n", "_offset")
+    inside = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    return local.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
-        .select(col, (F.col("_offset") + F.col("_before_local")).alias("_before"))
+    return local.join(F.broadcast(offsets), "_part").select(col, (F.col("_offset") + F.col("_before_local")).alias("_before"))
 
 
 def rank_score(df: DataFrame, col: str, out: str, buckets: int = 5, descending: bool = False) -> DataFrame:
     """Add ``out`` = 1 + floor(buckets * (rank - 1) / n) where rank = 1 + rows with a
     strictly smaller value (strictly larger when ``descending``); equal values share a
     score. The number of per-partition offsets broadcast is bounded by the partition count.
+    ``df`` is read twice, so materialize it first where it is costly to compute.
     """
     before = _prefix_counts(df.select(col), col, descending)
-    n = df.agg(F.count(F.lit(1)).alias("_total"))
-    scored = df.join(before, col, "left").crossJoin(n)
-    score = (F.lit(1) + F.floor(F.lit(buckets) * F.col("_before") / F.col("_total"))).cast("int")
-    return scored.withColumn(out, score).drop("_before", "_total")
+    score = (F.lit(1) + F.floor(F.lit(buckets) * F.col("_before") / F.lit(df.count()))).cast("int")
+    return df.join(before, col, "left").withColumn(out, score).drop("_before")
