@@ -13,11 +13,13 @@ common prefix is followed beyond ``length``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StructType
 
 from shoplake.llm.batches import add_columns, extended
 from shoplake.llm.minhash import mix, powers
@@ -30,6 +32,7 @@ CHUNK = 1 << 20
 # Anchors with more different surroundings than this have their strings compared by hash.
 CROWDED = 256
 BUNDLE_ROWS = 2000
+SPAN = 20
 
 
 class Hashes:
@@ -145,6 +148,57 @@ def remove_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]
     return b"".join([*kept, data[at:]]), runs
 
 
+def _crowded_offsets(near: DataFrame, length: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Like ``repeated_offsets`` for anchors with any number of surroundings, by comparing hashes.
+
+    Offsets are taken ``SPAN`` at a time. The strings of a span have a core in common and lie in a
+    hull: with the hull found twice all of them are repeated, with the core found once none is.
+    Only what is left is hashed string by string. No step needs an anchor's rows in one task.
+    """
+    reach = length - ANCHOR
+    rows = near.select("anchor", "around", F.expr("unhex(lpad(hex(length(before)), 8, '0')) || before || after").alias("_row"))
+
+    def open_row(row: bytes) -> tuple[int, int, Hashes]:
+        return int.from_bytes(row[:4], "big"), len(row) - 4, Hashes(np.frombuffer(row, np.uint8, offset=4))
+
+    def spans(values: list[bytes]) -> list[pa.Array]:
+        made = []
+        for place, size, hashes in map(open_row, values):
+            first = np.arange(0, reach + 1, SPAN)
+            last = np.minimum(first + SPAN - 1, reach)
+            low, high = np.maximum(first, place + length - size), np.minimum(last, place)
+            first, last, low, high = (x[low <= high] for x in (first, last, low, high))
+            core = hashes(place - first, place - last + length) ^ mix(first.astype(np.uint64))
+            hull = hashes(place - high, place - low + length) ^ mix(high.astype(np.uint64))
+            made.append([dict(zip(("core", "hull", "low", "high"), map(int, r))) for r in zip(core.view(np.int64), hull.view(np.int64), low, high)])
+        return [pa.array(made, pa.list_(pa.struct([("core", pa.int64()), ("hull", pa.int64()), ("low", pa.int32()), ("high", pa.int32())])))]
+
+    def strings(values: list[bytes]) -> list[pa.Array]:
+        made = []
+        for place, size, hashes in map(open_row, values):
+            start = np.arange(max(0, place - reach), min(place, size - length) + 1)
+            made.append(dict(zip((place - start).tolist(), hashes(start, start + length).view(np.int64).tolist())).items())
+        return [pa.array([list(m) for m in made], pa.map_(pa.int32(), pa.int64()))]
+
+    kind = ArrayType(StructType().add("core", "long").add("hull", "long").add("low", "integer").add("high", "integer"))
+    found = stored(add_columns(rows, "_row", {"_spans": kind}, spans, drop=("_row",)).select("anchor", "around", F.inline("_spans")), "spans")
+    hulls = found.groupBy("core", "hull", "low", "high").agg(F.min("around").alias("_least"), F.max("around").alias("_most"), F.first("anchor").alias("anchor"))
+    whole = hulls.where("_least != _most").select("core", "hull", "low", "high")
+    several = hulls.groupBy("core").agg(F.count("*").alias("_hulls")).where("_hulls > 1")
+    asked = hulls.join(several, "core").groupBy("anchor", F.col("_least").alias("around")).agg(F.collect_list(F.struct("core", "hull", "low", "high")).alias("_spans"))
+    hashed = add_columns(rows.join(asked, ["anchor", "around"]), "_row", {"_strings": MapType(IntegerType(), LongType())}, strings, drop=("_row",)) \
+        .select("_strings", F.inline("_spans")) \
+        .select("core", "hull", F.explode(F.sequence("low", "high")).alias("offset"), "_strings") \
+        .select("core", "hull", "offset", F.element_at("_strings", F.col("offset")).alias("string"))
+    hashed = stored(hashed, "strings")
+    # At equal offsets two surroundings show two places; at others they may show the same one.
+    twice = hashed.groupBy("core", "offset", "string").agg(F.min("hull").alias("_low"), F.max("hull").alias("_high")).where("_low != _high")
+    in_order = Window.partitionBy("core", "hull").orderBy("offset")
+    runs = hashed.join(twice, ["core", "offset", "string"]).withColumn("_run", F.col("offset") - F.row_number().over(in_order)) \
+        .groupBy("core", "hull", "_run").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).drop("_run")
+    return found.select("anchor", "around", "core", "hull").join(runs.unionByName(whole), ["core", "hull"]).select("anchor", "around", "low", "high")
+
+
 def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     """Spans of repeated strings in different texts: columns _a, _b (the text), start, end.
 
@@ -191,23 +245,7 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     offsets = near.where(F.col("_kinds") <= CROWDED).withColumn("_bundle", F.pmod("anchor", F.lit(bundles))) \
         .groupBy("_bundle").applyInArrow(expand, "anchor bigint, around bigint, low int, high int")
 
-    def strings(rows: list[bytes]) -> list[pa.Array]:
-        out = []
-        for row in rows:
-            size = int.from_bytes(row[:4], "big")
-            starts = np.arange(max(0, size - reach), min(size, len(row) - 4 - length) + 1)
-            hashes = Hashes(np.frombuffer(row[4:], np.uint8))(starts, starts + length) if len(starts) else np.zeros(0, np.uint64)
-            out.append([{"offset": int(size - s), "string": int(h)} for s, h in zip(starts, hashes.view(np.int64))])
-        return [pa.array(out, pa.list_(pa.struct([("offset", pa.int32()), ("string", pa.int64())])))]
-
-    # Crowded anchors: count the hashes of all strings around them, which needs no common task.
-    crowded = near.where(F.col("_kinds") > CROWDED).select("anchor", "around", F.expr("unhex(lpad(hex(length(before)), 8, '0')) || before || after").alias("_row"))
-    kind = ArrayType(StructType().add("offset", "integer").add("string", "long"))
-    hashed = stored(add_columns(crowded, "_row", {"_strings": kind}, strings, drop=("_row",)).select("anchor", "around", F.inline("_strings")), "strings")
-    twice = hashed.groupBy("anchor", "string").agg(F.min("around").alias("_low"), F.max("around").alias("_high")).where("_low != _high")
-    islands = Window.partitionBy("anchor", "around").orderBy("offset")
-    by_hash = hashed.join(twice, ["anchor", "string"]).withColumn("_run", F.col("offset") - F.row_number().over(islands)) \
-        .groupBy("anchor", "around", "_run").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).drop("_run")
+    by_hash = _crowded_offsets(near.where(F.col("_kinds") > CROWDED), length, stored)
     # Surroundings that occur twice as a whole are repeated throughout.
     whole = around.where("_twice").select("anchor", "around", F.lit(0).alias("low"), F.lit(reach).alias("high"))
     covered = offsets.unionByName(by_hash).unionByName(whole)
