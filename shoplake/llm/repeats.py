@@ -200,7 +200,7 @@ def _crowded_offsets(near: DataFrame, length: int, stored: Callable[[DataFrame,
 
 
 def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated strings in different texts: columns _a, _b (the text), start, end.
+    """Spans of repeated strings in different texts: columns _a, _b (the text) and _spans.
 
     ``texts`` has the columns _a, _b and text; equal texts may occur more than once.
     """
@@ -248,9 +248,10 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     by_hash = _crowded_offsets(near.where(F.col("_kinds") > CROWDED), length, stored)
     # Surroundings that occur twice as a whole are repeated throughout.
     whole = around.where("_twice").select("anchor", "around", F.lit(0).alias("low"), F.lit(reach).alias("high"))
-    covered = offsets.unionByName(by_hash).unionByName(whole)
-    return found.join(covered, ["anchor", "around"]).select(
-        "_a", "_b", F.greatest(F.col("place") - F.col("high"), F.lit(0)).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))
+    covered = offsets.unionByName(by_hash).unionByName(whole).groupBy("anchor", "around").agg(F.collect_set(F.struct("low", "high")).alias("_runs"))
+    spans = F.transform("_runs", lambda r: F.struct(F.greatest(F.col("place") - r["high"], F.lit(0)).alias("start"),
+                                                    (F.col("place") - r["low"] + length).alias("end")))
+    return found.join(covered, ["anchor", "around"]).select("_a", "_b", spans.alias("_spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
@@ -269,8 +270,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     texts = keyed.where(F.octet_length(text) >= length).select("_a", "_b", F.col(text).alias("text"))
     copies = texts.groupBy("_a", "_b").agg(F.count("*").alias("_rows")).where("_rows > 1")
     spans = _repeated_strings(texts, length).unionByName(
-        copies.select("_a", "_b", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
-    merged = spans.distinct().groupBy("_a", "_b").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+        copies.select("_a", "_b", F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))).alias("_spans")))
+    merged = spans.groupBy("_a", "_b").agg(F.flatten(F.collect_set("_spans")).alias("_spans"))
     joined = keyed.join(merged, ["_a", "_b"], "left")
     names = [c for c in docs.columns if c not in made]
     schema = extended(docs.select(*names), *zip(made, (BinaryType(), LongType(), LongType())))
