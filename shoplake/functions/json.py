@@ -2,9 +2,10 @@
 
 A document is parsed once into a ``VARIANT`` (binary, self-describing) and fields are
 read from it without re-parsing. The scalar rule: the value at a top-level key as text
-(numbers as parsed, strings unquoted, booleans ``true``/``false``); NULL when the
-document is NULL or not valid JSON, or the key is missing, JSON null, an object or an
-array.
+(strings unquoted, booleans ``true``/``false``); NULL when the document is NULL or not valid
+JSON, or the key is missing, JSON null, an object or an array. A number keeps its value but
+not zeros at its end, except that one written with a fraction never looks like an integer:
+``19.90`` gives ``19.9`` and ``2.0`` gives ``2.0``.
 """
 
 from pyspark.sql import Column
@@ -12,8 +13,18 @@ from pyspark.sql import functions as F
 
 
 def parse_json_text(text: Column | str) -> Column:
-    """JSON text to a VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(text)
+    """JSON text to a VARIANT; NULL for NULL or invalid text, also for text after the value."""
+    text = F.col(text) if isinstance(text, str) else text
+    # The parser stops after the first value; as an array's only element it has to be all there is.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+
+
+def _scalar_text(value: Column) -> Column:
+    """A VARIANT by the scalar rule."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    return F.when(kind.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0"))).when(~nested, text)
 
 
 def _path(key: str) -> str:
@@ -22,10 +33,7 @@ def _path(key: str) -> str:
 
 def json_scalar(doc: Column, key: str) -> Column:
     """Scalar at ``key`` of a parsed document (see module doc); NULL for objects and arrays."""
-    value = F.variant_get(doc, _path(key), "variant")
-    kind = F.schema_of_variant(value)
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~nested, F.try_variant_get(doc, _path(key), "string"))
+    return _scalar_text(F.variant_get(doc, _path(key), "variant"))
 
 
 def json_fields(doc: Column, keys: list[str]) -> dict[str, Column]:
@@ -36,13 +44,7 @@ def json_fields(doc: Column, keys: list[str]) -> dict[str, Column]:
     """
     spec = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
     fields = F.try_variant_get(doc, "$", spec)
-    out = {}
-    for k in keys:
-        sub = fields[k]
-        kind = F.schema_of_variant(sub)
-        nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-        out[k] = F.when(~nested, F.try_variant_get(sub, "$", "string"))
-    return out
+    return {k: _scalar_text(fields[k]) for k in keys}
 
 
 def json_is_object(doc: Column) -> Column:

@@ -1,15 +1,14 @@
 """Runnable jobs: each takes a session and the folder holding the landed raw tables
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
 
-Jobs that publish tables write them under a fresh folder inside the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and return the published table read back.
+Jobs that publish tables replace or extend them in a lasting place: under ``root`` if it is given,
+else in the shared folder that ``spark.checkpoint.dir`` names. They return the table read back.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,19 +26,14 @@ from shoplake.plans import (
     staging,
 )
 from shoplake import streaming
-from shoplake.sources.raw import RawTables, load_raw_table, overwrite_table
+from shoplake.sources.raw import RawTables, load_raw_table, load_seed_csv
+from shoplake.sources.snapshots import SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
-from shoplake.session import work_path
+from shoplake.session import table_path
 
 
 class _Store:
-    """Staged models of one store, built once per job.
-
-    A job's plan reads the staged orders and lines in several branches (measures, top-k
-    lists, joins); they are persisted (memory, spilling to disk) so the JSON is parsed
-    once per job rather than once per branch. A lost cached block is recomputed from the
-    scan.
-    """
+    """Staged models of one store, as lazy plans: each use reads only the columns and rows it needs."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = RawTables(spark, folder)
@@ -47,15 +41,15 @@ class _Store:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
+        return staging.stg_orders(self.raw.orders)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return staging.stg_order_lines(self.raw.orders).persist(StorageLevel.MEMORY_AND_DISK)
+        return staging.stg_order_lines(self.raw.orders)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw.customers).persist(StorageLevel.MEMORY_AND_DISK)
+        return staging.stg_customers(self.raw.customers)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -109,17 +103,17 @@ def order_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return marts.order_rollup(_Store(spark, folder).lines)
 
 
-def mart_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return overwrite_table(_Store(spark, folder).monthly(), work_path(spark, "mart_revenue_monthly")) \
+def mart_revenue_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return SnapshotTable(spark, table_path(spark, folder, "mart_revenue_monthly", root)).replace(_Store(spark, folder).monthly()) \
         .orderBy("order_month")
 
 
-def mart_customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
-    return overwrite_table(_Store(spark, folder).ltv(), work_path(spark, "mart_customer_ltv"))
+def mart_customer_ltv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return SnapshotTable(spark, table_path(spark, folder, "mart_customer_ltv", root)).replace(_Store(spark, folder).ltv())
 
 
-def mart_marketing_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return overwrite_table(_Store(spark, folder).marketing(), work_path(spark, "mart_marketing_performance")) \
+def mart_marketing_performance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return SnapshotTable(spark, table_path(spark, folder, "mart_marketing_performance", root)).replace(_Store(spark, folder).marketing()) \
         .orderBy("order_month", F.desc("gross_revenue"), "channel")
 
 
@@ -182,16 +176,16 @@ def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_key_rows(_Store(spark, folder).tables())
 
 
-def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def order_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     clean, bad = quality.split_orders(RawTables(spark, folder).orders)
-    root = work_path(spark, "order_quarantine")
-    overwrite_table(clean, f"{root}/clean_orders")
-    return overwrite_table(bad, f"{root}/quarantine")
+    target = table_path(spark, folder, "order_quarantine", root)
+    SnapshotTable(spark, f"{target}/clean_orders").replace(clean)
+    return SnapshotTable(spark, f"{target}/quarantine").replace(bad)
 
 
-def line_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def line_item_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     bad = quality.line_item_quarantine(RawTables(spark, folder).orders)
-    return overwrite_table(bad, work_path(spark, "line_item_quarantine"))
+    return SnapshotTable(spark, table_path(spark, folder, "line_item_quarantine", root)).replace(bad)
 
 
 def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,14 +219,14 @@ def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_identity_resolution(RawTables(spark, folder).customers)
 
 
-def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history_scd2(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     hist = customers.customer_history_scd2(RawTables(spark, folder).customers)
-    return overwrite_table(hist, work_path(spark, "customer_history_scd2"))
+    return SnapshotTable(spark, table_path(spark, folder, "customer_history_scd2", root)).replace(hist)
 
 
-def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     hist = customers.order_status_history(RawTables(spark, folder).orders)
-    return overwrite_table(hist, work_path(spark, "order_status_history"))
+    return SnapshotTable(spark, table_path(spark, folder, "order_status_history", root)).replace(hist)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,8 +239,8 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_revenue(s.customers, s.orders)
 
 
-def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.rfm_segments(_Store(spark, folder).orders)
+def rfm_segments(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    return customers.rfm_segments(_Store(spark, folder).orders, as_of)
 
 
 def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,14 +340,14 @@ def customer_top_vendor_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 # Models
 
-def predictive_ltv(spark: SparkSession, folder: str) -> DataFrame:
+def predictive_ltv(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
     raw = RawTables(spark, folder)
-    return ml.predictive_ltv(raw.orders, raw.customers)
+    return ml.predictive_ltv(raw.orders, raw.customers, cutoff)
 
 
-def repeat_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_propensity(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
     raw = RawTables(spark, folder)
-    return ml.repeat_purchase_propensity(raw.orders, raw.customers)
+    return ml.repeat_purchase_propensity(raw.orders, raw.customers, cutoff)
 
 
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,78 +356,80 @@ def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # Loads, merges and refreshes
 
-def raw_orders_load(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+def raw_orders_load(spark: SparkSession, folder: str, start_date: str | None = None, root: str | None = None) -> DataFrame:
     return load_raw_table(spark, f"{folder}/shop_orders.parquet", "shop_orders",
-                          work_path(spark, "raw_orders"), start=start)
+                          table_path(spark, folder, "raw_orders", root), start=start_date)
 
 
-def raw_customers_load(spark: SparkSession, folder: str) -> DataFrame:
+def raw_customers_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return load_raw_table(spark, f"{folder}/shop_customers.parquet", "shop_customers",
-                          work_path(spark, "raw_customers"))
+                          table_path(spark, folder, "raw_customers", root))
 
 
-def raw_products_load(spark: SparkSession, folder: str) -> DataFrame:
+def raw_products_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return load_raw_table(spark, f"{folder}/shop_products.parquet", "shop_products",
-                          work_path(spark, "raw_products"))
+                          table_path(spark, folder, "raw_products", root))
 
 
-def raw_variants_load(spark: SparkSession, folder: str) -> DataFrame:
+def raw_variants_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return load_raw_table(spark, f"{folder}/product_variants.parquet", "product_variants",
-                          work_path(spark, "raw_variants"))
+                          table_path(spark, folder, "raw_variants", root))
 
 
-def raw_refunds_load(spark: SparkSession, folder: str) -> DataFrame:
+def raw_refunds_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return load_raw_table(spark, f"{folder}/order_refunds.parquet", "order_refunds",
-                          work_path(spark, "raw_refunds"))
+                          table_path(spark, folder, "raw_refunds", root))
 
 
-def seed_margins_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost sheet as landed in the folder, written back as the typed seed table."""
+def seed_margins_load(spark: SparkSession, folder: str, sheet: str | None = None, root: str | None = None) -> DataFrame:
+    """The typed seed table, from the CSV file ``sheet`` or else from the cost sheet in the folder."""
+    if sheet:
+        return load_seed_csv(spark, sheet, table_path(spark, folder, "seed_product_margins", root))
     return load_raw_table(spark, f"{folder}/product_margins.parquet", "product_margins",
-                          work_path(spark, "seed_product_margins"))
+                          table_path(spark, folder, "seed_product_margins", root))
 
 
-def raw_orders_upsert(spark: SparkSession, folder: str, batches_per_merge: int | None = None) -> DataFrame:
+def raw_orders_upsert(spark: SparkSession, folder: str, batches_per_merge: int | None = None, root: str | None = None) -> DataFrame:
     raw = RawTables(spark, folder)
-    table = NewestVersionTable(spark, work_path(spark, "raw_orders_current"), "id", "updated_at")
+    table = NewestVersionTable(spark, table_path(spark, folder, "raw_orders_current", root), "id", "updated_at")
     return table.sync(raw.orders, daily_sync_batch(), batches_per_merge)
 
 
-def raw_customers_upsert(spark: SparkSession, folder: str, batches_per_merge: int | None = None) -> DataFrame:
+def raw_customers_upsert(spark: SparkSession, folder: str, batches_per_merge: int | None = None, root: str | None = None) -> DataFrame:
     raw = RawTables(spark, folder)
-    table = NewestVersionTable(spark, work_path(spark, "raw_customers_current"), "id", "updated_at")
+    table = NewestVersionTable(spark, table_path(spark, folder, "raw_customers_current", root), "id", "updated_at")
     return table.sync(raw.customers, daily_sync_batch(), batches_per_merge)
 
 
 def daily_refresh(spark: SparkSession, folder: str, target: str = "development",
-                  selection: str = "all") -> DataFrame:
-    return refresh.daily_refresh(_Store(spark, folder).tables(), work_path(spark, "warehouse"), target, selection)
+                  selection: str = "all", root: str | None = None) -> DataFrame:
+    return refresh.daily_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target, selection)
 
 
-def checked_refresh(spark: SparkSession, folder: str, target: str = "development") -> DataFrame:
-    return refresh.checked_refresh(_Store(spark, folder).tables(), work_path(spark, "warehouse"), target)
+def checked_refresh(spark: SparkSession, folder: str, target: str = "development", root: str | None = None) -> DataFrame:
+    return refresh.checked_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target)
 
 
 # Streams
 
-def streaming_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "streaming_orders")
-    table = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
+def streaming_orders_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    target = table_path(spark, folder, "streaming_orders", root)
+    table = NewestVersionTable(spark, f"{target}/orders_current", "id", "updated_at")
     return streaming.stream_newest_versions(spark, f"{folder}/shop_orders.parquet", "shop_orders", table,
-                                            f"{root}/checkpoint")
+                                            f"{target}/checkpoint")
 
 
-def streaming_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "streaming_revenue")
-    table = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
+def streaming_revenue_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    target = table_path(spark, folder, "streaming_revenue", root)
+    table = NewestVersionTable(spark, f"{target}/orders_current", "id", "updated_at")
     return streaming.stream_revenue_monthly(spark, f"{folder}/shop_orders.parquet", table,
-                                            f"{root}/mart_revenue_monthly", f"{root}/checkpoint")
+                                            f"{target}/mart_revenue_monthly", f"{target}/checkpoint")
 
 
-def streaming_customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "streaming_ltv")
-    orders = NewestVersionTable(spark, f"{root}/orders_current", "id", "updated_at")
-    customers = NewestVersionTable(spark, f"{root}/customers_current", "id", "updated_at")
-    ltv = NewestVersionTable(spark, f"{root}/customer_ltv", "customer_id", "customer_id")
+def streaming_customer_ltv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    target = table_path(spark, folder, "streaming_ltv", root)
+    orders = NewestVersionTable(spark, f"{target}/orders_current", "id", "updated_at")
+    customers = NewestVersionTable(spark, f"{target}/customers_current", "id", "updated_at")
+    ltv = NewestVersionTable(spark, f"{target}/customer_ltv", "customer_id", "customer_id")
     return streaming.stream_customer_ltv(spark, f"{folder}/shop_orders.parquet", f"{folder}/shop_customers.parquet",
-                                         orders, customers, ltv, f"{root}/checkpoint")
+                                         orders, customers, ltv, f"{target}/checkpoint")

@@ -40,7 +40,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", mixture.word_count("text").alias("words"))
     planned = mixture.plan_mixture(cut_lineage(docs), mix_schedules, F.col("words"))
     return planned.select("doc_id", "source", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("position")) \
-        .orderBy("position")
+        .orderBy("position", "doc_id")
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

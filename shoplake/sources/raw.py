@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schemas import RAW_TABLES
+from shoplake.sources.snapshots import SnapshotTable
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -79,11 +80,7 @@ def spread_input(df: DataFrame) -> DataFrame:
     splits than that (a few large files). A scan with enough splits is left as it is, so
     on a cluster reading many files this adds no shuffle. Filters and column pruning
     still reach the scan below the repartition."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
+    target, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
     return df.repartition(target) if splits < target else df
 
 
@@ -113,11 +110,11 @@ def load_raw_table(spark: SparkSession, source_path: str, table: str, target_pat
     df = read_raw(spark, source_path, table, fmt)
     if start is not None:
         df = df.where(F.col("created_at") >= F.lit(utc_instant(start)))
-    return overwrite_table(df, target_path)
+    return SnapshotTable(spark, target_path).replace(df)
 
 
 def load_seed_csv(spark: SparkSession, path: str, target_path: str | None = None) -> DataFrame:
     """Load the headered product cost sheet with declared types; a malformed row fails the load."""
     df = spark.read.schema(RAW_TABLES["product_margins"]).option("header", True) \
         .option("mode", "FAILFAST").csv(path)
-    return overwrite_table(df, target_path) if target_path else df
+    return SnapshotTable(spark, target_path).replace(df) if target_path else df

@@ -4,25 +4,31 @@ The table is stored as Parquet partitioned by a hash bucket of the key, so a mer
 rewrites only the buckets its batch touches. Merging is "greatest version wins" (a
 commutative, idempotent operation): a late, older version never replaces a newer one,
 rerunning a batch changes nothing, and the final table does not depend on how the
-input was split into batches. Progress markers record the last merged batch so an
-interrupted sync resumes after it.
+input was split into batches. The table records the last merged batch, so an interrupted
+sync resumes there.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoplake.functions import utc_date
 from shoplake.operators import latest_per_key
-from shoplake.session import cut_lineage
+from shoplake.sources.snapshots import Pointer
 
 BUCKET = "_bucket"
 
 
 class NewestVersionTable:
-    """A keyed table holding the newest version (greatest ``order_by``) of each key."""
+    """A keyed table holding the newest version (greatest ``order_by``) of each key.
+
+    Rows lie in hash buckets. A merge writes new folders for the buckets it touches and then, in
+    one step, a new list of the folders that make up the table together with the batch it has
+    reached; a stop at any point leaves the table as it was before the merge.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order_by: str, buckets: int = 64):
         self.spark = spark
@@ -30,73 +36,68 @@ class NewestVersionTable:
         self.key = key
         self.order_by = order_by
         self.buckets = buckets
+        self.pointer = Pointer(spark, f"{self.path}/_current", "folders map<int,string>, batch string")
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
 
-    def _bucket(self, col: Column) -> Column:
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
+    def _folders(self) -> dict[int, str]:
+        now = self.pointer.current()
+        return dict(now["folders"]) if now else {}
+
+    def _read_buckets(self, buckets) -> DataFrame | None:
+        folders = self._folders()
+        paths = [f"{self.path}/{folders[b]}/{BUCKET}={b}" for b in sorted(folders) if b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def read(self, schema=None) -> DataFrame | None:
-        """The current table (without the bucket column), or None before the first merge."""
-        try:
-            reader = self.spark.read
-            df = reader.parquet(f"{self.path}/data")
-        except AnalysisException:
-            return None
-        cols = [c for c in df.columns if c != BUCKET]
-        if schema is not None:
-            cols = [c.name for c in schema.fields]
-        return df.select(*cols)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch; rows with a NULL key are not merged."""
-        batch = batch.where(F.col(self.key).isNotNull()).withColumn(BUCKET, self._bucket(F.col(self.key)))
-        current = self.read()
+        """The current table, or None before the first merge."""
+        df = self._read_buckets(range(self.buckets))
+        return df if df is None or schema is None else df.select(*(c.name for c in schema.fields))
+
+    def _replace_buckets(self, rows: DataFrame, touched: set[int], batch: str | None) -> None:
+        """Let ``rows`` (with their bucket) be all rows of the ``touched`` buckets."""
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+        filled = {r[0] for r in self.spark.read.parquet(f"{self.path}/{folder}").select(BUCKET).distinct().collect()} if touched else set()
+        kept = {b: f for b, f in self._folders().items() if b not in touched}
+        self.pointer.advance(kept | dict.fromkeys(filled, folder), batch or self.merged_through())
+
+    def merge(self, batch: DataFrame, label: str | None = None) -> None:
+        """Merge one batch, named ``label``; rows with a NULL key are not merged."""
+        batch = self._with_bucket(batch.where(F.col(self.key).isNotNull()))
+        touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}
+        if not touched:
+            return
+        current = self._read_buckets(touched)
         if current is not None:
-            touched = batch.select(BUCKET).distinct()
-            existing = self.spark.read.parquet(f"{self.path}/data").join(touched, BUCKET, "left_semi")
-            batch = existing.select(*batch.columns).unionByName(batch)
-        merged = cut_lineage(latest_per_key(batch, [self.key], self.order_by))
-        self._write_buckets(merged)
-
-    def _write_buckets(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(BUCKET).parquet(f"{self.path}/data")
+            batch = self._with_bucket(current).select(*batch.columns).unionByName(batch)
+        self._replace_buckets(latest_per_key(batch, [self.key], self.order_by), touched, label)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Replace every row whose key is in ``keys`` by the rows of ``rows`` (which hold
         only such keys); other keys in the same buckets are kept. Rewrites only the
         buckets the keys fall in."""
-        keys = keys.select(self.key).where(F.col(self.key).isNotNull()).distinct() \
-            .withColumn(BUCKET, self._bucket(F.col(self.key)))
-        rows = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
-        current = self.read()
+        keys = self._with_bucket(keys.select(self.key).where(F.col(self.key).isNotNull()).distinct())
+        touched = {r[0] for r in keys.select(BUCKET).distinct().collect()}
+        if not touched:
+            return
+        rows = self._with_bucket(rows)
+        current = self._read_buckets(touched)
         if current is not None:
-            touched = keys.select(BUCKET).distinct()
-            kept = self.spark.read.parquet(f"{self.path}/data").join(touched, BUCKET, "left_semi") \
-                .join(keys.select(self.key), self.key, "left_anti")
+            kept = self._with_bucket(current).join(keys.select(self.key), self.key, "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
-            # Buckets whose keys all disappeared still have to be emptied.
-            emptied = touched.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti").collect()
-            for r in emptied:
-                self.spark.createDataFrame([], rows.schema).write.mode("overwrite") \
-                    .parquet(f"{self.path}/data/{BUCKET}={r[BUCKET]}")
-        self._write_buckets(cut_lineage(rows))
+        self._replace_buckets(rows, touched, None)
 
     def merged_through(self) -> str | None:
         """Label of the last merged batch, or None."""
-        try:
-            marks = self.spark.read.parquet(f"{self.path}/_progress")
-        except AnalysisException:
-            return None
-        row = marks.agg(F.max("batch").alias("b")).first()
-        return row["b"] if row else None
-
-    def _mark(self, label: str) -> None:
-        self.spark.createDataFrame([(label,)], "batch string").write.mode("append") \
-            .parquet(f"{self.path}/_progress")
+        now = self.pointer.current()
+        return now["batch"] if now else None
 
     def sync(self, source: DataFrame, batch_of: Column, batches_per_merge: int | None = 1) -> DataFrame:
         """Merge the batches of ``source`` (labelled by ``batch_of``, e.g. the UTC day of
-        ``synced_at``) that come after the last merged one, in label order.
+        ``synced_at``) from the last merged one on, in label order. The last one is merged again
+        because more of its rows may have landed since; merging twice changes nothing.
 
         ``batches_per_merge`` groups consecutive pending batches into one merge (None: all
         pending batches at once, as when catching up a backlog); the result is the same.
@@ -104,14 +105,13 @@ class NewestVersionTable:
         """
         labelled = source.withColumn("_batch", batch_of.cast("string"))
         done = self.merged_through()
-        pending = labelled if done is None else labelled.where(F.col("_batch") > F.lit(done))
+        pending = labelled if done is None else labelled.where(F.col("_batch") >= F.lit(done))
         labels = sorted(r["_batch"] for r in pending.select("_batch").distinct().collect()
                         if r["_batch"] is not None)
         step = len(labels) if not batches_per_merge else batches_per_merge
         for i in range(0, len(labels), max(step, 1)):
             group = labels[i:i + step]
-            self.merge(pending.where(F.col("_batch").isin(group)).drop("_batch"))
-            self._mark(group[-1])
+            self.merge(pending.where(F.col("_batch").isin(group)).drop("_batch"), group[-1])
         return self.read(source.schema)
 
 

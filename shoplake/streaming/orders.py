@@ -12,23 +12,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoplake.functions import month_start, utc_date
 from shoplake.plans import marts, staging
 from shoplake.schemas import RAW_TABLES
+from shoplake.sources.snapshots import SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable
 from shoplake.session import cut_lineage
 
 
 def _read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Stream the Parquet files landing in ``source``: a folder, or ``folder/pattern`` to
-    pick only the files whose names match the pattern."""
+    """Stream the Parquet files landing in ``source``: a folder, a single file or a pattern."""
     reader = spark.readStream.schema(RAW_TABLES[table])
-    folder, _, name = source.rstrip("/").rpartition("/")
-    if any(ch in name for ch in "*?[") or name.endswith(".parquet"):
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
+    source = source.rstrip("/")
+    if not any(ch in source for ch in "*?["):
+        # Only as a pattern may a stream's path name a single file; a folder is read either way.
+        source = f"{source[:-1]}[{source[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -64,6 +63,8 @@ def stream_revenue_monthly(spark: SparkSession, source: str, orders: NewestVersi
     mart snapshot is rewritten with the other months unchanged (a month left without a
     completed order drops out).
     """
+    mart = SnapshotTable(spark, mart_path)
+
     def update(batch: DataFrame, _batch_id: int) -> None:
         batch = cut_lineage(batch.where(F.col("id").isNotNull()))
         before = orders.read()
@@ -78,16 +79,13 @@ def stream_revenue_monthly(spark: SparkSession, source: str, orders: NewestVersi
             .join(months, F.col("_month").eqNullSafe(F.col("_touched_month")), "left_semi") \
             .drop("_month")
         fresh = marts.mart_revenue_monthly(staging.stg_orders(in_months), staging.stg_order_lines(in_months))
-        try:
-            old = spark.read.parquet(mart_path)
-            kept = old.join(months, old["order_month"].eqNullSafe(F.col("_touched_month")), "left_anti")
-            snapshot = kept.unionByName(fresh)
-        except AnalysisException:
-            snapshot = fresh
-        cut_lineage(snapshot).write.mode("overwrite").parquet(mart_path)
+        old = mart.read()
+        if old is not None:
+            fresh = old.join(months, old["order_month"].eqNullSafe(F.col("_touched_month")), "left_anti").unionByName(fresh)
+        mart.replace(fresh)
 
     _run(_read_stream(spark, source, "shop_orders", max_files_per_trigger), update, checkpoint)
-    return spark.read.parquet(mart_path).orderBy("order_month")
+    return mart.read().orderBy("order_month")
 
 
 def _ltv_for(customer_ids: DataFrame, orders: NewestVersionTable, customers: NewestVersionTable) -> DataFrame:

@@ -36,7 +36,7 @@ def scalar(d, key):
     if isinstance(v, bool):
         return "true" if v else "false"
     if isinstance(v, Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() else format(v.normalize(), "f")
+        return f"{v:.1f}" if v == v.to_integral_value() else format(v.normalize(), "f")
     return str(v)
 
 

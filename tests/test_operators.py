@@ -5,12 +5,15 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import json_scalar, parse_json_text
 from shoplake.operators import (
     asof_join,
     connected_components,
     latest_per_key,
+    link_components,
     rank_score,
     top_k_frequent,
     type2_history,
@@ -107,3 +110,28 @@ def test_top_k_handles_many_groups(spark):
     for r in got:
         counts = Counter(v % 11 for v in range(3000) if v % 7 == r["g"])
         assert [e["count"] for e in r["top_v"]] == sorted(counts.values(), reverse=True)[:2]
+
+
+def test_components_follow_long_chains(spark):
+    links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {(r["component"]) for r in link_components(links, "a", "b").collect()} == {0}
+
+
+def test_rank_score_over_many_partitions(spark):
+    df = spark.range(100_000).select("id", ((F.col("id") * 7919) % 100_003).alias("v")).repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        scored = rank_score(df, "v", "s").join(
+            df.select(F.col("v").alias("w"), F.rank().over(Window.orderBy("v")).alias("r")), F.col("v") == F.col("w"))
+        assert scored.where(F.col("s") != 1 + F.floor(5 * (F.col("r") - 1) / 100_000)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_json_text_after_a_value_is_invalid_and_fractions_stay(spark):
+    texts = ['{"q": 2.0, "p": 19.90}', '{"q": 2}', '{"q": 2} x', '[1], [2]', "", None]
+    doc = parse_json_text("t")
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string") \
+        .select("i", json_scalar(doc, "q").alias("q"), json_scalar(doc, "p").alias("p"), doc.isNotNull().alias("valid")).orderBy("i").collect()
+    assert [r["q"] for r in got] == ["2.0", "2", None, None, None, None]
+    assert got[0]["p"] == "19.9" and [r["valid"] for r in got] == [True, True, False, False, False, False]

@@ -5,9 +5,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake import jobs
 from shoplake.operators import latest_per_key
 from shoplake.plans import marts, staging
+from shoplake.plans.refresh import read_view
+from shoplake.session import table_path
 from shoplake.sources import RawTables
+from shoplake.sources.snapshots import Pointer, SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
 from shoplake.streaming import stream_customer_ltv, stream_newest_versions, stream_revenue_monthly
 
@@ -86,3 +90,62 @@ def test_streamed_ltv_matches_batch(spark, odd, tmp_path):
     want = marts.customer_ltv_order_grain(staging.stg_customers(nc), staging.stg_orders(no), staging.stg_order_lines(no))
     cols = ["customer_id", "total_orders", "total_revenue", "avg_order_value", "total_items_bought", "ltv_tier"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_rows_of_a_merged_day_that_land_later_are_merged(spark, odd, tmp_path):
+    table = NewestVersionTable(spark, _fresh(tmp_path, "late"), "id", "updated_at", buckets=4)
+    day = odd.orders.where(F.col("id").isNotNull()).withColumn("synced_at", F.lit("2024-05-01 08:00:00").cast("timestamp"))
+    first, rest = day.where("id % 2 = 0"), day
+    table.sync(first, daily_sync_batch())
+    got = table.sync(rest, daily_sync_batch())
+    assert got.count() == day.select("id").distinct().count()
+
+
+def test_a_stop_before_the_switch_leaves_tables_as_they_were(spark, odd, tmp_path, monkeypatch):
+    rows = odd.orders.where(F.col("id").isNotNull())
+    merged = NewestVersionTable(spark, _fresh(tmp_path, "stop"), "id", "updated_at", buckets=4)
+    mart = SnapshotTable(spark, _fresh(tmp_path, "mart"))
+    merged.merge(rows.where("id % 3 = 0"))
+    mart.replace(rows.where("id % 3 = 0").select("id"))
+    before = merged.read().count(), mart.read().count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Pointer, "advance", stop)
+        for write in (lambda: merged.merge(rows), lambda: mart.replace(rows.select("id"))):
+            with pytest.raises(RuntimeError):
+                write()
+    assert (merged.read().count(), mart.read().count()) == before
+    merged.merge(rows)
+    assert merged.read().count() == rows.select("id").distinct().count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, odd, tmp_path):
+    table = NewestVersionTable(spark, _fresh(tmp_path, "few"), "id", "updated_at", buckets=16)
+    table.merge(odd.orders)
+    before = table._folders()
+    table.merge(odd.orders.where(F.col("id") == odd.orders.agg(F.max("id")).first()[0]))
+    assert sum(before[b] != f for b, f in table._folders().items()) == 1
+
+
+def test_jobs_replace_and_resume_in_a_lasting_place(spark, data_dir, tmp_path):
+    folder, root = f"{data_dir}/sf0.001", _fresh(tmp_path, "root")
+    for job in (jobs.raw_orders_upsert, jobs.streaming_orders_upsert):
+        assert _rows(job(spark, folder, root=root), ["id", "updated_at"]) == _rows(job(spark, folder, root=root), ["id", "updated_at"])
+    jobs.daily_refresh(spark, folder, root=root).count()
+    path = table_path(spark, folder, "warehouse/development/mart_revenue_monthly", root)
+    first = _rows(SnapshotTable(spark, path).read(), ["order_month", "gross_revenue"])
+    jobs.checked_refresh(spark, folder, root=root).count()
+    assert first and _rows(SnapshotTable(spark, path).read(), ["order_month", "gross_revenue"]) == first
+
+
+def test_staging_view_shows_rows_that_landed_after_publishing(spark, odd, tmp_path):
+    landing = _fresh(tmp_path, "view")
+    rows = odd.orders.where("id IS NOT NULL AND deleted_at IS NULL").limit(20)
+    rows.write.parquet(f"{landing}/shop_orders.parquet")
+    jobs.stg_orders(spark, landing)
+    before = read_view(spark, "stg_orders").count()
+    rows.write.mode("append").parquet(f"{landing}/shop_orders.parquet")
+    assert read_view(spark, "stg_orders").count() == 2 * before
