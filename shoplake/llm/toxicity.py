@@ -2,7 +2,7 @@
 
 The classifier is a logistic regression on the presence of telling words. For every training
 text that names a group of people, copies are made in which the name is swapped for another one
-and for a neutral word; differences in score between a text and its copies are penalised.
+or left out; differences in score between a text and its copies are penalised.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.types import DoubleType
 
 from shoplake.llm.batches import add_columns, slices
 
-NEUTRAL = "people"
 # Words that name groups of people; a word is swapped for the next one in its line.
 IDENTITY_TERMS = (
     ("women", "men"),
@@ -40,11 +39,11 @@ def text_words(text: str | None) -> set[str]:
 
 
 def counterfactuals(words: set[str], terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[set[str]]:
-    """``words`` with each group's name swapped for the next one, and for the neutral word."""
+    """``words`` with each group's name swapped for the next one, and without the names."""
     swap = {term: line[(i + 1) % len(line)] for line in terms for i, term in enumerate(line)}
     if not words & swap.keys():
         return []
-    return [{swap.get(w, w) for w in words}, {NEUTRAL if w in swap else w for w in words}]
+    return [{swap.get(w, w) for w in words}, words - swap.keys()]
 
 
 @dataclass
@@ -128,7 +127,7 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "to
     """
     labelled = labelled.where(F.col(toxic).isin(0, 1)).select(text, F.col(toxic).cast("int").alias(toxic))
     words = telling_words(labelled, text, toxic, features)
-    named = [t for line in IDENTITY_TERMS for t in line] + [NEUTRAL]
+    named = [t for line in IDENTITY_TERMS for t in line]
     index = {w: i for i, w in enumerate(dict.fromkeys(words + named))}
 
     def telling(texts: list[str | None]) -> list[pa.Array]:
