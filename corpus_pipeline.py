@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages of 400 bytes or more that occur more than once out of all texts."""
     left = repeats.remove_repeats(docs)
-    # A passage may start or end inside a character, whose remains are dropped with it.
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", "UTF-8"), "�", "")).otherwise(F.col("text"))
+    # A passage may start or end inside a character. What is left of it turns into U+FFFD, which is dropped.
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
