@@ -16,8 +16,8 @@ def parse_json_text(text: Column | str) -> Column:
     """JSON text to a VARIANT; NULL for NULL or invalid text, also for text after the value."""
     text = F.col(text) if isinstance(text, str) else text
     # The parser stops after the first value; as an array's only element it has to be all there is.
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def _scalar_text(value: Column) -> Column:
