@@ -23,10 +23,11 @@ from shoplake.plans import (
     products,
     quality,
     refresh,
+    report,
     staging,
 )
 from shoplake import streaming
-from shoplake.sources.raw import RawTables, load_raw_table, load_seed_csv
+from shoplake.sources.raw import RawTables, load_raw_table, load_seed_csv, utc_instant
 from shoplake.sources.snapshots import SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
 from shoplake.session import table_path
@@ -239,6 +240,11 @@ def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_revenue(s.customers, s.orders)
 
 
+def cohort_ltv_curve(spark: SparkSession, folder: str) -> DataFrame:
+    s = _Store(spark, folder)
+    return customers.cohort_ltv_curve(s.customers, s.orders, s.raw.fx_rates)
+
+
 def rfm_segments(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     return customers.rfm_segments(_Store(spark, folder).orders, as_of)
 
@@ -275,6 +281,20 @@ def monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     return finance.monthly_margin(lines, raw.fx_rates, raw.margins)
 
 
+def vendor_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    lines = staging.stg_order_lines(raw.orders, extra=("currency",))
+    return finance.vendor_margin_monthly(lines, raw.fx_rates, raw.margins)
+
+
+def monthly_report(spark: SparkSession, folder: str, cost_sheet: str | None = None) -> DataFrame:
+    """The client report, with costs from the CSV file ``cost_sheet`` or else from the folder's sheet."""
+    s = _Store(spark, folder)
+    lines = staging.stg_order_lines(s.raw.orders, extra=("currency",))
+    margins = load_seed_csv(spark, cost_sheet) if cost_sheet else s.raw.margins
+    return report.monthly_report(s.orders, lines, margins, s.raw.ad_spend, s.raw.fx_rates)
+
+
 def refund_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     return finance.refund_adjusted_revenue(raw.orders, raw.refunds)
@@ -305,6 +325,11 @@ def channel_roas(spark: SparkSession, folder: str) -> DataFrame:
     return marketing.channel_roas(s.raw.ad_spend, s.raw.fx_rates, s.marketing())
 
 
+def campaign_roas(spark: SparkSession, folder: str) -> DataFrame:
+    s = _Store(spark, folder)
+    return marketing.campaign_roas(s.orders, s.raw.campaign_links, s.raw.ad_spend, s.raw.fx_rates)
+
+
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return marketing.campaign_performance(RawTables(spark, folder).ad_spend)
 
@@ -319,6 +344,15 @@ def vendor_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return products.vendor_revenue_monthly(_Store(spark, folder).lines)
 
 
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    return products.product_return_rate(raw.orders, raw.refunds)
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    return products.also_bought_products(_Store(spark, folder).lines)
+
+
 # Sketches
 
 def revenue_monthly_approx_topk(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +385,8 @@ def repeat_purchase_propensity(spark: SparkSession, folder: str, cutoff: str | N
 
 
 def customer_value_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return ml.customer_value_clusters(_Store(spark, folder).orders)
+    s = _Store(spark, folder)
+    return ml.customer_value_clusters(s.orders, s.customers)
 
 
 # Loads, merges and refreshes
@@ -410,6 +445,14 @@ def checked_refresh(spark: SparkSession, folder: str, target: str = "development
     return refresh.checked_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target)
 
 
+def production_release(spark: SparkSession, folder: str, since: str = "2025-07-01", root: str | None = None) -> DataFrame:
+    """What releasing the rows synced from ``since`` (UTC) on changes in production's monthly revenue."""
+    tables, target = _Store(spark, folder).tables(), table_path(spark, folder, "releases", root)
+    earlier = {n: t.where(F.col("synced_at") < F.lit(utc_instant(since))) if "synced_at" in t.columns else t for n, t in tables.items()}
+    refresh.publish(earlier, refresh.select_models(), target, "production")
+    return refresh.release(tables, target)
+
+
 # Streams
 
 def streaming_orders_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -106,6 +106,12 @@ AD_SPEND = _struct([
     ("fetched_at", T.TimestampType()),
 ])
 
+CAMPAIGN_LINKS = _struct([
+    ("utm_source", T.StringType()),
+    ("utm_campaign", T.StringType()),
+    ("campaign_id", T.LongType()),
+])
+
 FX_RATES = _struct([
     ("rate_date", T.DateType()),
     ("base_currency", T.StringType()),
@@ -122,5 +128,6 @@ RAW_TABLES = {
     "order_refunds": RAW_REFUNDS,
     "product_margins": PRODUCT_MARGINS,
     "ad_spend": AD_SPEND,
+    "campaign_links": CAMPAIGN_LINKS,
     "fx_rates": FX_RATES,
 }

@@ -70,6 +70,10 @@ class RawTables:
     def ad_spend(self) -> DataFrame:
         return self.table("ad_spend")
 
+    @cached_property
+    def campaign_links(self) -> DataFrame:
+        return self.table("campaign_links")
+
     @cached_property
     def fx_rates(self) -> DataFrame:
         return self.table("fx_rates")
@@ -116,5 +120,5 @@ def load_raw_table(spark: SparkSession, source_path: str, table: str, target_pat
 def load_seed_csv(spark: SparkSession, path: str, target_path: str | None = None) -> DataFrame:
     """Load the headered product cost sheet with declared types; a malformed row fails the load."""
     df = spark.read.schema(RAW_TABLES["product_margins"]).option("header", True) \
-        .option("mode", "FAILFAST").csv(path)
+        .option("mode", "FAILFAST").option("columnPruning", False).csv(path)
     return SnapshotTable(spark, target_path).replace(df) if target_path else df

@@ -83,6 +83,7 @@ def stg_order_lines(raw: list[dict]) -> list[dict]:
             out.append({
                 "order_id": str(r["id"]), "order_date": d, "order_month": month(d),
                 "is_completed": r["financial_status"] == "paid",
+                "line_item_id": scalar(e, "id"), "currency": r["currency"],
                 "product_id": scalar(e, "product_id"), "vendor": scalar(e, "vendor"),
                 "quantity": qty, "unit_price": price,
                 "line_total": None if qty is None or price is None else qty * price,
@@ -108,6 +109,21 @@ def sum_or_none(values):
     return sum(vals) if vals else None
 
 
+def eur_converter(fx):
+    """Function of an amount, its currency and a day; None without a rate on or before the day."""
+    rates = defaultdict(dict)
+    for r in fx:
+        rates[r["quote_currency"]][r["rate_date"]] = r["rate"]
+
+    def convert(amount, currency, day):
+        if currency == "EUR":
+            return amount
+        days = [d for d in rates[currency] if day is not None and d <= day]
+        return round2(amount / rates[currency][max(days)]) if days and amount is not None else None
+
+    return convert
+
+
 def units_by_order(lines):
     u = defaultdict(list)
     for l in lines:
