@@ -17,7 +17,7 @@ TOXIC_SCORE = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    model = toxicity.fit_toxicity_model(jobs.labelled_toxicity(docs, jobs.read_table(spark, folder, "labels")))
+    model = toxicity.fit_toxicity_model(docs, jobs.known_toxicity(jobs.read_table(spark, folder, "labels")))
     scored = toxicity.score_toxicity(docs, model, score="_toxicity")
     return scored.where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
 

@@ -87,16 +87,15 @@ def document_encoding(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def labelled_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, without the quarter that is held out."""
-    known = labels.where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def known_toxicity(labels: DataFrame) -> DataFrame:
+    """Toxicity labels without those of the quarter of documents that is held out."""
+    return labels.where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, by a model that has not seen the labels of a quarter of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity_model(labelled_toxicity(docs, read_table(spark, folder, "labels")))
+    model = toxicity.fit_toxicity_model(docs, known_toxicity(read_table(spark, folder, "labels")))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -117,15 +117,19 @@ def _fit_weights(labels: np.ndarray, rows: list[list[int]], changed: list[tuple[
     return weights[:-1], float(weights[-1])
 
 
-def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic", features: int = 500,
-                       sample_rows: int = 20_000, penalty: float = 1.0, ridge: float = 2e-4) -> ToxicityModel:
-    """Learn from the rows of ``labelled`` with label 0 or 1; rows with other labels take no part.
-
-    Words are chosen from counts over all rows. Weights are fitted on the ``sample_rows`` rows with
-    the smallest text hashes, of which only the telling words reach the driver. Without rows of
-    both labels the model gives every text a score near 0.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+                       features: int = 500, sample_rows: int = 20_000, penalty: float = 1.0, ridge: float = 2e-4) -> ToxicityModel:
+    """Learn from the texts of ``docs`` to which ``labels`` gives the label 0 or 1 under the same ``key``.
+
+    Words are chosen from counts over all labelled texts. Weights are fitted on the ``sample_rows``
+    rows with the smallest hashes of their keys, of which only the telling words reach the driver.
+    Texts without such a label take no part. Without rows of both labels the model gives every text
+    a score near 0.
     """
-    labelled = labelled.where(F.col(toxic).isin(0, 1)).select(text, F.col(toxic).cast("int").alias(toxic))
+    texts = docs.select(key, text)
+    known = labels.where(F.col(toxic).isin(0, 1)).select(key, F.col(toxic).cast("int").alias(toxic))
+    # Labels grow with the texts, so both are dealt out by key, whatever their size.
+    labelled = texts.join(known.hint("merge"), key)
     words = telling_words(labelled, text, toxic, features)
     named = [t for line in IDENTITY_TERMS for t in line]
     index = {w: i for i, w in enumerate(dict.fromkeys(words + named))}
@@ -140,8 +144,10 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "to
         return [pa.array(found, pa.list_(pa.int32())), pa.array(swapped, pa.list_(pa.list_(pa.list_(pa.int32()))))]
 
     types = labelled.sparkSession.createDataFrame([], "words array<int>, swapped array<array<array<int>>>").schema
-    sample = (add_columns(labelled.withColumn("draw", F.xxhash64(text)), text, {f.name: f.dataType for f in types}, telling, (text,))
-              .orderBy("draw").limit(sample_rows).collect())
+    # Only the texts drawn are read again; there are at most ``sample_rows`` keys to look for.
+    drawn = known.withColumn("draw", F.xxhash64(key)).orderBy("draw", key, toxic).limit(sample_rows)
+    sample = (add_columns(texts.join(F.broadcast(drawn), key), text, {f.name: f.dataType for f in types}, telling, (text,))
+              .orderBy("draw", key, toxic, "words").limit(sample_rows).collect())
     labels = np.array([r[toxic] for r in sample], float)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel()

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import language, minhash, mixture, repeats, toxicity
 
@@ -125,9 +126,11 @@ def test_swaps_keep_neutral_mentions_clean(spark):
         words, toxic = rng.sample(filler, 6), int(i % 3 == 0)
         words += ["zorgle"] * (toxic and rng.random() < 0.7) + ["muslims"] * (rng.random() < (0.7 if toxic else 0.02))
         rows.append((" ".join(words), toxic))
-    labelled = spark.createDataFrame(rows + [(None, 0), ("odd", None)], "text string, toxic int")
-    plain, fair = (toxicity.fit_toxicity_model(labelled, penalty=p) for p in (0.0, 5.0))
+    rows = [(i, *row) for i, row in enumerate(rows + [(None, 0), ("odd", None)])] + [(None, "zorgle", 0)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(4)
+    docs, labels = labelled.drop("toxic").withColumn("toxic", F.lit("no label")), labelled.withColumn("text", F.lit("no text"))
+    plain, fair = (toxicity.fit_toxicity_model(docs, labels, penalty=p) for p in (0.0, 5.0))
     neutral = "muslims walked home today"
     assert fair.score(neutral) < 0.3 < plain.score(neutral)
     assert fair.score("we walked zorgle home") > 0.5 > fair.score("")
-    assert toxicity.fit_toxicity_model(labelled.limit(0)).score("zorgle") < 0.01
+    assert toxicity.fit_toxicity_model(docs, labels.limit(0)).score("zorgle") < 0.01
