@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shoplake.llm import bpe_codec, jobs, minhash, mixture, repeats, toxicity
 from shoplake.session import work_path
 
-TOXIC_SCORE = 0.5
+TOXIC_SCORE = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents whose toxicity score reaches ``TOXIC_SCORE``."""
     model = toxicity.fit_toxicity_model(docs, jobs.known_toxicity(jobs.read_table(spark, folder, "labels")))
     scored = toxicity.score_toxicity(docs, model, score="_toxicity")
     return scored.where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)

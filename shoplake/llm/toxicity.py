@@ -118,7 +118,7 @@ def _fit_weights(labels: np.ndarray, rows: list[list[int]], changed: list[tuple[
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                       features: int = 500, sample_rows: int = 20_000, penalty: float = 1.0, ridge: float = 2e-4) -> ToxicityModel:
+                       features: int = 500, sample_rows: int = 20_000, penalty: float = 1.0, ridge: float = 2e-5) -> ToxicityModel:
     """Learn from the texts of ``docs`` to which ``labels`` gives the label 0 or 1 under the same ``key``.
 
     Words are chosen from counts over all labelled texts. Weights are fitted on the ``sample_rows``
