@@ -51,6 +51,23 @@ def test_type2_history_opens_on_changes_only(spark):
                    (2, None, None, 6, None, True)}
 
 
+def test_type2_history_of_a_key_that_fills_many_partitions(spark):
+    rng = random.Random(4)
+    rows = {(k, t): rng.choice(["a", "a", "b", None]) for k, n in ((1, 2000), (2, 40), (3, 1), (4, 900)) for t in range(n)}
+    want, earlier = {}, None
+    for (k, t), v in sorted(rows.items(), reverse=True):
+        if t == 0 or rows[k, t - 1] != v:
+            want[k, t] = (v, earlier[1] if earlier and earlier[0] == k else None)
+            earlier = (k, t)
+    df = spark.createDataFrame([(k, t, v) for (k, t), v in rows.items()], "id long, at long, v string").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["id"], r["valid_from"]): (r["v"], r["valid_to"]) for r in type2_history(df, "id", "at", ["v"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == want
+
+
 def test_asof_join_uses_latest_earlier_fixing(spark):
     d = dt.date
     rates = spark.createDataFrame([("USD", d(2024, 1, 5), Decimal("1.1")), ("USD", d(2024, 1, 8), Decimal("1.2")),
