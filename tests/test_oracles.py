@@ -1,5 +1,6 @@
 """Queries against their DuckDB reference SQL over the same Parquet tables."""
 
+import datetime as dt
 from collections import Counter
 
 import duckdb
@@ -20,10 +21,15 @@ def _duck(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _counted(rows) -> Counter:
+    """Rows with their number; times compare as instants."""
+    return Counter(tuple(v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in r) for r in rows)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(oracles.ORACLES))
 def test_query_matches_reference_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
-    got = Counter(tuple(r) for r in getattr(jobs, name)(spark, path).collect())
-    want = Counter(tuple(r) for r in _duck(path, oracles.ORACLES[name]))
+    got = _counted(getattr(jobs, name)(spark, path).collect())
+    want = _counted(_duck(path, oracles.ORACLES[name]))
     assert got == want
