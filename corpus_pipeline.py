@@ -13,6 +13,8 @@ from shoplake.llm import bpe_codec, jobs, minhash, mixture, repeats, toxicity
 from shoplake.session import work_path
 
 TOXIC_SCORE = 0.3
+# A passage of 51 words has about 310 to 345 bytes in most languages, and over 200 even if its words have three letters.
+PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages of 400 bytes or more that occur more than once out of all texts."""
-    left = repeats.remove_repeats(docs)
+    """Take passages of ``PASSAGE_BYTES`` or more that occur more than once out of all texts."""
+    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
     # A passage may start or end inside a character. What is left of it turns into U+FFFD, which is dropped.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
