@@ -1,7 +1,8 @@
 """From raw documents to token ids: five stages that filter, deduplicate, mix and encode a corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
-tables labels and documents; all but the last return the columns of documents.
+tables labels and documents; all but the last return the columns of documents. The last one reads the
+training order from the files of its documents and returns it as a column.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe_codec, jobs, minhash, mixture, repeats, toxicity
+from shoplake.operators.positions import running_start
 from shoplake.session import work_path
 
 TOXIC_SCORE = 0.3
@@ -46,9 +48,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, in the order of the documents."""
-    encoded = bpe_codec.encode(docs, jobs.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    """Token ids of each text, and its 0-based ``position`` in the order in which ``docs`` was written.
+
+    ``docs`` has to be read from files: Spark reads them in any order, but their names and the rows
+    in them keep the order of the sorted table that was written.
+    """
+    # Longer names have larger numbers.
+    file = F.struct(F.length("_metadata.file_name"), "_metadata.file_name")
+    starts = running_start(docs.groupBy(file.alias("_file")).agg(F.count("*").alias("_rows")), "_file", "_rows", "_start")
+    placed = docs.select("doc_id", "source", "text", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    encoded = bpe_codec.encode(placed, jobs.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return encoded.join(F.broadcast(starts), "_file").select(
+        "doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("_start") + F.col("_row")).alias("position"))
 
 
 STAGES = [
