@@ -2,7 +2,8 @@
 
 Each pass gives every vector a word of random-projection signs and sorts all vectors by it, so
 that near vectors tend to stand close to each other; every vector is compared with its next
-neighbours. Links found in all passes are united, then counted exactly within each component.
+neighbours. Where more vectors begin their words alike than these neighbours cover, all of them are
+compared in blocks. Links found in all passes are united, then counted exactly within each component.
 """
 
 from __future__ import annotations
@@ -24,15 +25,20 @@ from shoplake.session import cut_lineage
 
 WINDOW = 64
 BLOCK = 1024
+CROWDED_BLOCK = 512
 SIGNS = 32
 
 
-def passes_needed(rows: int, threshold: float, window: int = WINDOW, miss: float = 0.001) -> int:
-    """Passes after which a pair at ``threshold`` has been neighbours but for a chance of ``miss``.
+def signs_needed(rows: int, window: int = WINDOW) -> int:
+    """Signs that split ``rows`` evenly spread vectors into groups of half a window at most."""
+    return min(SIGNS, max(0, math.ceil(math.log2(max(rows, 1) * 2 / window))))
 
-    Two vectors meet if they agree in the signs that single out a window's share of the rows.
+
+def passes_needed(signs: int, threshold: float, miss: float = 0.001) -> int:
+    """Passes after which a pair at ``threshold`` has agreed in all ``signs`` but for a chance of ``miss``.
+
+    This chance depends on the angle of the pair only, not on how other vectors are spread.
     """
-    signs = max(0.0, math.log2(max(rows, 1) / window))
     agree = (1 - math.acos(min(threshold, 1.0)) / math.pi) ** signs
     return max(1, math.ceil(math.log(miss) / math.log(1 - agree))) if agree < 1 - 1e-9 else 1
 
@@ -56,14 +62,15 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.93, key: str = "v
         .where(F.col("_label").isNotNull() & usable("_vector"))
     distinct = cut_lineage(known.groupBy("_label", "_vector").agg(F.min("_id").alias("_first"), F.count("*").alias("_copies"))
                            .withColumn("_node", F.xxhash64("_label", "_vector")))
-    size, rows = dimensions(distinct, "_vector"), distinct.count()
-    passes = passes_needed(rows, threshold)
+    size, most = dimensions(distinct, "_vector"), distinct.groupBy("_label").count().agg(F.max("count")).first()[0]
+    signs = signs_needed(most or 0)
+    passes = passes_needed(signs, threshold)
     planes = np.random.default_rng(23).standard_normal((size, passes * SIGNS))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs = (matrix(batch.column("_vector")) @ planes > 0).reshape(-1, passes, SIGNS)
-            words = (signs * (1 << np.arange(SIGNS, dtype=np.int64)[::-1])).sum(axis=2)
+            sides = (matrix(batch.column("_vector")) @ planes > 0).reshape(-1, passes, SIGNS)
+            words = (sides * (1 << np.arange(SIGNS, dtype=np.int64)[::-1])).sum(axis=2)
             for i in range(passes):
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("_node", "_vector", "_label")),
                                                   pa.array(np.full(len(words), i, np.int32)), pa.array(words[:, i])],
@@ -90,7 +97,19 @@ def near_duplicate_vectors(df: DataFrame, threshold: float = 0.93, key: str = "v
         x, y = spanning_links(len(nodes), np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int),) * 2
         return pa.table({"a": nodes[x], "b": nodes[y]})
 
+    def all_pairs(rows: pa.Table, first: int) -> pa.Table:
+        units, nodes = _unit(matrix(rows.column("_vector"))), rows.column("_node").to_numpy()
+        start = first if first < len(rows) else 0
+        a, b = np.nonzero(units[:first] @ units[start:].T >= threshold)
+        x, y = spanning_links(len(nodes), a, b + start)
+        return pa.table({"a": nodes[x], "b": nodes[y]})
+
     links = in_blocks.withColumn("_labels", F.xxhash64("_label")).groupBy("_block").applyInArrow(neighbours, "a bigint, b bigint")
+    # Windows cover all pairs of a group whose words begin alike only if it is no larger than they are.
+    alike = placed.select("_node", F.xxhash64("_pass", "_label", F.shiftright("_word", SIGNS - signs)).alias("_alike"))
+    crowded = alike.groupBy("_alike").agg(F.count("*").alias("_rows")).where(F.col("_rows") > WINDOW + 1).select("_alike")
+    crowd = alike.join(crowded, "_alike").join(distinct.select("_node", "_vector"), "_node")
+    links = links.unionByName(compare_within_groups(crowd, "_alike", "_node", all_pairs, "a bigint, b bigint", CROWDED_BLOCK))
     groups = link_components(links, "a", "b").withColumnRenamed("node", "_node")
 
     def count(rows: pa.Table, first: int) -> pa.Table:

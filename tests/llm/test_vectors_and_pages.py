@@ -58,6 +58,23 @@ def test_vector_groups_match_all_pairs(spark):
     assert vector_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_pairs_among_many_vectors_of_one_direction_are_linked(spark):
+    rng = np.random.default_rng(7)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    cone = unit(np.sqrt(0.85) * unit(rng.standard_normal(64)) + np.sqrt(0.15) * unit(rng.standard_normal((4000, 64))))
+    cone[:400] = unit(cone[400:800] + 0.36 * unit(rng.standard_normal((400, 64))))
+    near = cone @ cone.T >= 0.93
+    np.fill_diagonal(near, False)
+    assert near.sum() >= 600
+    df = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(cone)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    missed = sum(got[i] != n for i, n in enumerate(near.sum(axis=1)))
+    assert missed <= 0.005 * near.any(axis=1).sum()
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["<p>one</p>", None, "", "<p>one</p>", "é\r\n\r\n" * 90_000, "<p>one</p>", "small", "small"]
     pages = spark.createDataFrame([(i + 3, None if i == 2 else f"http://a.example/{i} x", h, "x") for i, h in enumerate(html)],
