@@ -85,7 +85,7 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 20, key: str = "vec_id"
     if there are fewer candidates. A row is no candidate for itself. Rows without a key, and
     vectors that are null, zero or hold a null or non-finite component, take no part.
 
-    Each query ranks the cells that hold ``rerank_share`` of all entries. Vectors without any
+    Each query ranks the cells that hold ``rerank_share`` of all entries, and ``k`` others at least. Vectors without any
     structure need most of them; a tenth does for well-clustered ones. Every row is indexed. Cells
     and queries are dealt into blocks, so a crowded cell is shared by many tasks.
     """
@@ -104,7 +104,8 @@ def nearest_neighbours(df: DataFrame, is_query, k: int = 20, key: str = "vec_id"
     sizes = np.zeros(len(index.first) * len(index.second), np.int64)
     for cell, size in entries.groupBy("_cell").count().collect():
         sizes[cell] = size
-    wanted, chunks = rerank_share * sizes.sum(), np.maximum(1, -(-sizes // CHUNK_ROWS))
+    # A query's own entry is among those it finds.
+    wanted, chunks = max(rerank_share * sizes.sum(), k + 1), np.maximum(1, -(-sizes // CHUNK_ROWS))
     queries = entries.where("_query").select("_id", "_vector")
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
 

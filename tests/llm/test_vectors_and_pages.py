@@ -39,6 +39,13 @@ def test_search_finds_most_neighbours_with_exact_scores(spark):
     assert multi_index.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_in_few_vectors_finds_all_of_them(spark):
+    points = np.random.default_rng(2).standard_normal((10, 16))
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in multi_index.nearest_neighbours(df, F.lit(True), k=20).collect()}
+    assert found == {(a, b) for a in range(10) for b in range(10) if a != b}
+
+
 def test_vector_groups_match_all_pairs(spark):
     points, df = _vectors(spark)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
