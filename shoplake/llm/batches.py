@@ -20,6 +20,14 @@ def extended(df: DataFrame, *columns: tuple[str, DataType]) -> StructType:
     return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in columns)])
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows whose ``column`` holds about ``most`` bytes or elements."""
     values = batch.column(column)

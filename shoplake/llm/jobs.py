@@ -8,8 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe_codec, language, minhash, mixture, multi_index, repeats, token_count, toxicity, vector_dedup, warc
+from shoplake.llm import (
+    bpe_codec,
+    exact_dedup,
+    fill_middle,
+    importance,
+    language,
+    minhash,
+    mixture,
+    multi_index,
+    repeats,
+    token_count,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from shoplake.session import cut_lineage, work_path
+from shoplake.sources.raw import overwrite_table
 
 # Weights of sources in turn, each with a schedule of that mean: rising, falling and steady.
 MIX_WEIGHTS = (5, 2, 1)
@@ -108,3 +123,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more, linked transitively."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 % of documents that a draw by likeness to the benchmark texts picks, among all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return importance.importance_resample(docs, read_table(spark, folder, "benchmark").select("text"))
+
+
+def fill_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle form, and of the text rebuilt from that form."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return fill_middle.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text(), 256).alias("restored_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", exact_dedup.text_digest("text").alias("text_sha256"))
+    return exact_dedup.mark_copies(overwrite_table(docs, work_path(spark, "text_digests"))) \
+        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
