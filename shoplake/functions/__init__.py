@@ -20,8 +20,8 @@ from shoplake.functions.columns import (
 )
 from shoplake.functions.json import (
     json_array,
-    json_fields,
     json_is_array,
+    json_is_number,
     json_is_object,
     json_scalar,
     parse_json_text,
@@ -35,8 +35,8 @@ __all__ = [
     "digits_key",
     "is_paid",
     "json_array",
-    "json_fields",
     "json_is_array",
+    "json_is_number",
     "json_is_object",
     "json_scalar",
     "ltv_tier",

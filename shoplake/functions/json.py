@@ -2,29 +2,58 @@
 
 A document is parsed once into a ``VARIANT`` (binary, self-describing) and fields are
 read from it without re-parsing. The scalar rule: the value at a top-level key as text
-(strings unquoted, booleans ``true``/``false``); NULL when the document is NULL or not valid
-JSON, or the key is missing, JSON null, an object or an array. A number keeps its value but
-not zeros at its end, except that one written with a fraction never looks like an integer:
-``19.90`` gives ``19.9`` and ``2.0`` gives ``2.0``.
+(numbers as written, strings unquoted, booleans ``true``/``false``); NULL when the document is
+NULL or not valid JSON, or the key is missing, JSON null, an object or an array.
+
+A VARIANT holds numbers by value, which loses how they were written: ``19.90`` would come back as
+``19.9`` and a long id rounded. So each number outside strings is turned into a marked string
+before parsing, and the mark is taken off when the scalar is read.
+
+Views that are stored as text need the rule in SQL, so functions that start from a column's text
+are built from SQL; those for parsed values also exist as Column functions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A character that Unicode reserves for use inside programs, so no text has it.
+MARK = "﷐"
+# What precedes the next number (other text, whole strings), and the number; keys are no numbers.
+_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?![\w.+-]|\s*:)')
+
 
-def parse_json_text(text: Column | str) -> Column:
-    """JSON text to a VARIANT; NULL for NULL or invalid text, also for text after the value."""
-    text = F.col(text) if isinstance(text, str) else text
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let an object that names a key twice be valid JSON, with the last value (not so by default)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_json_sql(text: str) -> str:
+    """SQL that turns the JSON text of an SQL expression into a VARIANT, see ``parse_json_text``."""
+    marked = f"""regexp_replace({text}, r'{_NUMBER}', '$1"{MARK}$2"')"""
     # The parser stops after the first value; as an array's only element it has to be all there is.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
+    values = f"try_parse_json('[' || {marked} || ']')"
+    return f"CASE WHEN try_variant_get({values}, '$[1]', 'variant') IS NULL THEN try_variant_get({values}, '$[0]', 'variant') END"
+
+
+def json_scalar_sql(value: str) -> str:
+    """SQL for the text of a VARIANT by the scalar rule."""
+    return f"CASE WHEN NOT schema_of_variant({value}) RLIKE '^(OBJECT|ARRAY)' THEN ltrim('{MARK}', try_variant_get({value}, '$', 'string')) END"
+
+
+def json_fields_sql(doc: str, keys: list[str]) -> str:
+    """SQL for a struct with the VARIANTs at several keys, so that an object is searched once."""
+    return f"try_variant_get({doc}, '$', 'struct<{','.join(f'`{k}`:variant' for k in keys)}>')"
+
+
+def parse_json_text(text: str) -> Column:
+    """JSON text in a column to a VARIANT; NULL for NULL or invalid text, also for text after the value."""
+    return F.expr(parse_json_sql(f"`{text}`"))
 
 
 def _scalar_text(value: Column) -> Column:
     """A VARIANT by the scalar rule."""
-    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(kind.startswith("DECIMAL") & ~text.contains("."), F.concat(text, F.lit(".0"))).when(~nested, text)
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.ltrim(F.try_variant_get(value, "$", "string"), F.lit(MARK)))
 
 
 def _path(key: str) -> str:
@@ -36,15 +65,9 @@ def json_scalar(doc: Column, key: str) -> Column:
     return _scalar_text(F.variant_get(doc, _path(key), "variant"))
 
 
-def json_fields(doc: Column, keys: list[str]) -> dict[str, Column]:
-    """Scalars at several top-level keys of one parsed document, by the scalar rule.
-
-    The object is cast once to a struct of VARIANT fields, so each key is located once
-    and then typed, instead of searching the document once per test and per value.
-    """
-    spec = "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">"
-    fields = F.try_variant_get(doc, "$", spec)
-    return {k: _scalar_text(fields[k]) for k in keys}
+def json_is_number(doc: Column, key: str) -> Column:
+    """True when the value at ``key`` is a JSON number, not a string that looks like one."""
+    return F.coalesce(F.try_variant_get(doc, _path(key), "string").startswith(MARK), F.lit(False))
 
 
 def json_is_object(doc: Column) -> Column:

@@ -7,6 +7,7 @@ else in the shared folder that ``spark.checkpoint.dir`` names. They return the t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +28,50 @@ from shoplake.plans import (
     staging,
 )
 from shoplake import streaming
+from shoplake.functions import json
 from shoplake.sources.raw import RawTables, load_raw_table, load_seed_csv, utc_instant
-from shoplake.sources.snapshots import SnapshotTable
+from shoplake.sources.snapshots import BucketedTable, SnapshotTable, bucket_count, code_digest, landed_state
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
 from shoplake.session import table_path
 
 
 class _Store:
-    """Staged models of one store, as lazy plans: each use reads only the columns and rows it needs."""
+    """Staged models and marts of one store, each built once for the files that have landed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Staged orders and lines lie in buckets by order, so plans join and roll up orders without a
+    shuffle, and no JSON is parsed twice. When files land, change or go, the next use builds anew.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
+        self.spark, self.folder, self.root = spark, folder.rstrip("/"), root
         self.raw = RawTables(spark, folder)
-        self.folder = folder
+
+    @cached_property
+    def _orders_state(self) -> tuple[str, int]:
+        return landed_state(self.spark, f"{self.folder}/shop_orders.parquet")
+
+    @cached_property
+    def _customers_state(self) -> tuple[str, int]:
+        return landed_state(self.spark, f"{self.folder}/shop_customers.parquet")
+
+    def _staged(self, model: str, key: str, state: tuple[str, int], build: Callable[[], DataFrame]) -> DataFrame:
+        files, size = state
+        table = BucketedTable(self.spark, table_path(self.spark, self.folder, f"staged/{model}", self.root), key, bucket_count(self.spark, size))
+        return table.current(f"{files} {code_digest(staging, json)}", build)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return staging.stg_orders(self.raw.orders)
+        return self._staged("stg_orders", "order_id", self._orders_state,
+                            lambda: staging.stg_orders(self.raw.orders).drop("line_items"))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return staging.stg_order_lines(self.raw.orders)
+        return self._staged("stg_order_lines", "order_id", self._orders_state,
+                            lambda: staging.stg_order_lines(self.raw.orders, extra=("currency",)))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return staging.stg_customers(self.raw.customers)
+        return self._staged("stg_customers", "customer_id", self._customers_state, lambda: staging.stg_customers(self.raw.customers))
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -61,34 +82,33 @@ class _Store:
             "product_variants": self.raw.variants,
         }
 
-    def monthly(self) -> DataFrame:
-        return marts.mart_revenue_monthly(self.orders, self.lines)
-
-    def marketing(self) -> DataFrame:
-        return marts.mart_marketing_performance(self.orders, self.lines)
-
-    def ltv(self) -> DataFrame:
-        return marts.mart_customer_ltv(self.customers, self.orders, self.lines)
+    def mart(self, name: str, rebuild: bool = False) -> DataFrame:
+        """A stored mart, built first if it is missing, older than the landed files or to be rebuilt."""
+        build = {
+            "mart_revenue_monthly": lambda: marts.mart_revenue_monthly(self.orders, self.lines),
+            "mart_marketing_performance": lambda: marts.mart_marketing_performance(self.orders, self.lines),
+            "mart_customer_ltv": lambda: marts.mart_customer_ltv(self.customers, self.orders, self.lines),
+        }[name]
+        table = SnapshotTable(self.spark, table_path(self.spark, self.folder, name, self.root))
+        state = f"{self._orders_state[0]} {self._customers_state[0]} {code_digest(marts, staging, json)}"
+        return table.replace(build(), state) if rebuild else table.current(state, build)
 
 
 # Staging and marts
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    df = staging.stg_orders(RawTables(spark, folder).orders)
-    df.createOrReplaceTempView("stg_orders")
-    return df
+    staging.publish_view(spark, "stg_orders", folder)
+    return staging.stg_orders(RawTables(spark, folder).orders)
 
 
 def stg_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    df = staging.stg_order_lines(RawTables(spark, folder).orders)
-    df.createOrReplaceTempView("stg_order_lines")
-    return df
+    staging.publish_view(spark, "stg_order_lines", folder)
+    return staging.stg_order_lines(RawTables(spark, folder).orders)
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    df = staging.stg_customers(RawTables(spark, folder).customers)
-    df.createOrReplaceTempView("stg_customers")
-    return df
+    staging.publish_view(spark, "stg_customers", folder)
+    return staging.stg_customers(RawTables(spark, folder).customers)
 
 
 def stg_refunds(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,16 +125,15 @@ def order_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_revenue_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return SnapshotTable(spark, table_path(spark, folder, "mart_revenue_monthly", root)).replace(_Store(spark, folder).monthly()) \
-        .orderBy("order_month")
+    return _Store(spark, folder, root).mart("mart_revenue_monthly", rebuild=True).orderBy("order_month")
 
 
 def mart_customer_ltv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return SnapshotTable(spark, table_path(spark, folder, "mart_customer_ltv", root)).replace(_Store(spark, folder).ltv())
+    return _Store(spark, folder, root).mart("mart_customer_ltv", rebuild=True)
 
 
 def mart_marketing_performance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return SnapshotTable(spark, table_path(spark, folder, "mart_marketing_performance", root)).replace(_Store(spark, folder).marketing()) \
+    return _Store(spark, folder, root).mart("mart_marketing_performance", rebuild=True) \
         .orderBy("order_month", F.desc("gross_revenue"), "channel")
 
 
@@ -127,40 +146,40 @@ def customer_ltv_order_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     s = _Store(spark, folder)
-    return dashboards.revenue_scorecards(s.monthly(), s.orders)
+    return dashboards.revenue_scorecards(s.mart("mart_revenue_monthly"), s.orders)
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.revenue_trend(_Store(spark, folder).monthly())
+    return dashboards.revenue_trend(_Store(spark, folder).mart("mart_revenue_monthly"))
 
 
 def ltv_scorecards(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.ltv_scorecards(_Store(spark, folder).ltv())
+    return dashboards.ltv_scorecards(_Store(spark, folder).mart("mart_customer_ltv"))
 
 
 def customer_value_table(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.customer_value_table(_Store(spark, folder).ltv())
+    return dashboards.customer_value_table(_Store(spark, folder).mart("mart_customer_ltv"))
 
 
 def ltv_tier_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.ltv_tier_distribution(_Store(spark, folder).ltv())
+    return dashboards.ltv_tier_distribution(_Store(spark, folder).mart("mart_customer_ltv"))
 
 
 def repeat_buyer_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.repeat_buyer_distribution(_Store(spark, folder).ltv())
+    return dashboards.repeat_buyer_distribution(_Store(spark, folder).mart("mart_customer_ltv"))
 
 
 def marketing_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     s = _Store(spark, folder)
-    return dashboards.marketing_scorecards(s.marketing(), s.orders)
+    return dashboards.marketing_scorecards(s.mart("mart_marketing_performance"), s.orders)
 
 
 def channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.channel_revenue(_Store(spark, folder).marketing())
+    return dashboards.channel_revenue(_Store(spark, folder).mart("mart_marketing_performance"))
 
 
 def channel_table(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.channel_table(_Store(spark, folder).marketing())
+    return dashboards.channel_table(_Store(spark, folder).mart("mart_marketing_performance"))
 
 
 # Quality
@@ -178,10 +197,12 @@ def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    clean, bad = quality.split_orders(RawTables(spark, folder).orders)
+    """Store the rows that pass and those that fail apart, after one reading, and return the failed ones."""
+    tagged = quality.tag_orders(RawTables(spark, folder).orders)
     target = table_path(spark, folder, "order_quarantine", root)
-    SnapshotTable(spark, f"{target}/clean_orders").replace(clean)
-    return SnapshotTable(spark, f"{target}/quarantine").replace(bad)
+    checked = SnapshotTable(spark, f"{target}/checked_orders").replace(tagged)
+    SnapshotTable(spark, f"{target}/clean_orders").replace(checked.where(F.size("reasons") == 0).drop("reasons"))
+    return SnapshotTable(spark, f"{target}/quarantine").replace(quality.quarantined(checked))
 
 
 def line_item_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -202,12 +223,12 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     s = _Store(spark, folder)
-    return quality.mart_integrity_checks(s.orders, s.customers, s.monthly(), s.marketing(), s.ltv())
+    return quality.mart_integrity_checks(s.orders, s.customers, s.mart("mart_revenue_monthly"), s.mart("mart_marketing_performance"), s.mart("mart_customer_ltv"))
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     s = _Store(spark, folder)
-    return quality.mart_reconciliation(s.monthly(), s.marketing())
+    return quality.mart_reconciliation(s.mart("mart_revenue_monthly"), s.mart("mart_marketing_performance"))
 
 
 # Customers
@@ -270,29 +291,25 @@ def revenue_monthly_eur(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_margin(spark: SparkSession, folder: str) -> DataFrame:
-    raw = RawTables(spark, folder)
-    lines = staging.stg_order_lines(raw.orders, extra=("currency",))
-    return finance.product_margin(lines, raw.fx_rates, raw.margins)
+    s = _Store(spark, folder)
+    return finance.product_margin(s.lines, s.raw.fx_rates, s.raw.margins)
 
 
 def monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
-    raw = RawTables(spark, folder)
-    lines = staging.stg_order_lines(raw.orders, extra=("currency",))
-    return finance.monthly_margin(lines, raw.fx_rates, raw.margins)
+    s = _Store(spark, folder)
+    return finance.monthly_margin(s.lines, s.raw.fx_rates, s.raw.margins)
 
 
 def vendor_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    raw = RawTables(spark, folder)
-    lines = staging.stg_order_lines(raw.orders, extra=("currency",))
-    return finance.vendor_margin_monthly(lines, raw.fx_rates, raw.margins)
+    s = _Store(spark, folder)
+    return finance.vendor_margin_monthly(s.lines, s.raw.fx_rates, s.raw.margins)
 
 
 def monthly_report(spark: SparkSession, folder: str, cost_sheet: str | None = None) -> DataFrame:
     """The client report, with costs from the CSV file ``cost_sheet`` or else from the folder's sheet."""
     s = _Store(spark, folder)
-    lines = staging.stg_order_lines(s.raw.orders, extra=("currency",))
     margins = load_seed_csv(spark, cost_sheet) if cost_sheet else s.raw.margins
-    return report.monthly_report(s.orders, lines, margins, s.raw.ad_spend, s.raw.fx_rates)
+    return report.monthly_report(s.orders, s.lines, margins, s.raw.ad_spend, s.raw.fx_rates)
 
 
 def refund_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +339,7 @@ def ad_spend_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_roas(spark: SparkSession, folder: str) -> DataFrame:
     s = _Store(spark, folder)
-    return marketing.channel_roas(s.raw.ad_spend, s.raw.fx_rates, s.marketing())
+    return marketing.channel_roas(s.raw.ad_spend, s.raw.fx_rates, s.mart("mart_marketing_performance"))
 
 
 def campaign_roas(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,19 +455,19 @@ def raw_customers_upsert(spark: SparkSession, folder: str, batches_per_merge: in
 
 def daily_refresh(spark: SparkSession, folder: str, target: str = "development",
                   selection: str = "all", root: str | None = None) -> DataFrame:
-    return refresh.daily_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target, selection)
+    return refresh.daily_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target, selection, folder)
 
 
 def checked_refresh(spark: SparkSession, folder: str, target: str = "development", root: str | None = None) -> DataFrame:
-    return refresh.checked_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target)
+    return refresh.checked_refresh(_Store(spark, folder).tables(), table_path(spark, folder, "warehouse", root), target, folder)
 
 
 def production_release(spark: SparkSession, folder: str, since: str = "2025-07-01", root: str | None = None) -> DataFrame:
     """What releasing the rows synced from ``since`` (UTC) on changes in production's monthly revenue."""
     tables, target = _Store(spark, folder).tables(), table_path(spark, folder, "releases", root)
     earlier = {n: t.where(F.col("synced_at") < F.lit(utc_instant(since))) if "synced_at" in t.columns else t for n, t in tables.items()}
-    refresh.publish(earlier, refresh.select_models(), target, "production")
-    return refresh.release(tables, target)
+    refresh.publish(earlier, refresh.select_models(), target, "production", folder)
+    return refresh.release(tables, target, folder)
 
 
 # Streams

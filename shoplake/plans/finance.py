@@ -124,7 +124,7 @@ REFUNDABLE_STATUSES = ("paid", "refunded", "partially_refunded")
 def newest_refunds(raw_refunds: DataFrame, *extra: str) -> DataFrame:
     """One row per refund id with its successful ``amount``: the row created last, of several the
     one with the greatest order id, then amount."""
-    amount = F.coalesce(successful_refund_amount(F.col("transactions")), F.lit(0))
+    amount = F.coalesce(successful_refund_amount("transactions"), F.lit(0))
     return latest_per_key(raw_refunds.select("id", "order_id", "created_at", amount.alias("amount"), *extra), ["id"], "created_at")
 
 

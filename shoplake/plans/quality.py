@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import json_array, json_is_object, parse_json_text
+from shoplake.functions import json_array, json_is_number, json_is_object, json_scalar, parse_json_text
 from shoplake.operators import join_null_safe
-from shoplake.plans.staging import line_item_elements, live_orders
+from shoplake.plans.staging import live_orders
 
 # The declared source checks: (table, column) pairs checked for uniqueness and for
 # non-NULL values.
@@ -121,58 +121,44 @@ def order_rule_reasons() -> Column:
     ])
 
 
-def split_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean raw rows, quarantined rows with their reasons)."""
-    tagged = raw_orders.withColumn("_reasons", order_rule_reasons())
-    clean = tagged.where(F.size("_reasons") == 0).drop("_reasons")
-    bad = tagged.where(F.size("_reasons") > 0).select("id", "updated_at", "synced_at",
-                                                      F.col("_reasons").alias("reasons"))
-    return clean, bad
+def tag_orders(raw_orders: DataFrame) -> DataFrame:
+    """Raw order rows with the ``reasons`` for which they break a rule (none: an empty array)."""
+    return raw_orders.withColumn("reasons", order_rule_reasons())
+
+
+def quarantined(tagged: DataFrame) -> DataFrame:
+    """Tagged rows that break a source rule or cannot be parsed, with their reasons."""
+    return tagged.where(F.size("reasons") > 0).select("id", "updated_at", "synced_at", "reasons")
 
 
 def order_quarantine(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows that break a source rule or cannot be parsed, with reasons."""
-    return split_orders(raw_orders)[1]
+    return quarantined(tag_orders(raw_orders))
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def _json_kind(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(doc, f"$.{key}", "variant"))
-
-
 def line_item_quarantine(raw_orders: DataFrame) -> DataFrame:
     """Line items of live orders that cannot be typed, with reasons.
 
     A non-array ``line_items`` text gives one row with a NULL index and ``bad_array``.
     """
     parsed = live_orders(raw_orders).select(
-        F.col("id").cast("string").alias("order_id"), "line_items",
-        json_array(parse_json_text("line_items")).alias("_items"))
-    bad_arrays = parsed.where(F.col("line_items").isNotNull() & F.col("_items").isNull()).select(
-        "order_id", F.lit(None).cast("long").alias("line_index"), F.lit(None).cast("string").alias("line_item_id"),
-        F.array(F.lit("bad_array")).alias("reasons"))
-    items = line_item_elements(raw_orders, with_index=True)
-    item = F.col("item")
-    qk, pk = _json_kind(item, "quantity"), _json_kind(item, "price")
-    q_text = F.try_variant_get(item, "$.quantity", "string")
-    p_text = F.try_variant_get(item, "$.price", "string")
-    q_ok = qk.isin("BIGINT", "INT", "SMALLINT", "TINYINT") \
-        | (qk.startswith("DECIMAL(") & qk.endswith(",0)")) \
-        | ((qk == "STRING") & q_text.rlike(_INT_TEXT))
-    p_ok = pk.startswith("DECIMAL") | pk.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") \
-        | ((pk == "STRING") & p_text.rlike(_DECIMAL_TEXT))
-    reasons = _reasons([("bad_price", ~F.coalesce(p_ok, F.lit(False))),
-                        ("bad_quantity", ~F.coalesce(q_ok, F.lit(False)))])
-    id_kind = _json_kind(item, "id")
-    line_id = F.when(~(id_kind.startswith("OBJECT") | id_kind.startswith("ARRAY")),
-                     F.try_variant_get(item, "$.id", "string"))
-    bad_items = items.select("order_id", F.col("line_index").cast("long").alias("line_index"),
-                             line_id.alias("line_item_id"), reasons.alias("reasons")) \
-        .where(F.size("reasons") > 0)
-    return bad_arrays.unionByName(bad_items)
+        F.col("id").cast("string").alias("order_id"), json_array(parse_json_text("line_items")).alias("_items"), "line_items")
+    broken = F.col("line_items").isNotNull() & F.col("_items").isNull()
+    # A broken array stands as one element without an index, so the text is parsed once.
+    items = parsed.select("order_id", broken.alias("_broken"), F.posexplode(
+        F.when(broken, F.array(F.lit(None).cast("variant"))).otherwise(F.col("_items"))).alias("_index", "_item"))
+    item = F.col("_item")
+    quantity, price = json_scalar(item, "quantity"), json_scalar(item, "price")
+    price_ok = json_is_number(item, "price") | price.rlike(_DECIMAL_TEXT)
+    reasons = F.when(F.col("_broken"), F.array(F.lit("bad_array"))).otherwise(_reasons([
+        ("bad_price", ~F.coalesce(price_ok, F.lit(False))),
+        ("bad_quantity", ~F.coalesce(quantity.rlike(_INT_TEXT), F.lit(False)))]))
+    return items.select("order_id", F.when(~F.col("_broken"), F.col("_index").cast("long")).alias("line_index"),
+                        json_scalar(item, "id").alias("line_item_id"), reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
 def accepted_values_check(raw_orders: DataFrame, fx_rates: DataFrame) -> DataFrame:

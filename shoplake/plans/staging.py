@@ -1,138 +1,141 @@
 """Staging models: clean, typed views over the raw tables.
 
 Staging never shuffles: each model is a filter and projection (plus one ``explode`` for
-line items), so filters and column pruning reach the Parquet scan.
+line items), so filters and column pruning reach the Parquet scan. The three main models are
+written in SQL over any source, so that the same text serves a DataFrame and a view that lists
+its files at each use.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import (
-    contains_ci,
-    is_paid,
-    json_array,
-    json_fields,
-    json_scalar,
-    month_start,
-    parse_json_text,
-    to_money,
-    utc_date,
-)
+from shoplake.functions import json_array, json_scalar, parse_json_text, to_money, utc_date
+from shoplake.functions.json import allow_repeated_keys, json_fields_sql, json_scalar_sql, parse_json_sql
+
+LIVE_ORDERS = "id IS NOT NULL AND deleted_at IS NULL"
+# The calendar day of created_at in UTC, whatever the session time zone.
+_DAY = "date_from_unix_date(CAST((unix_micros(created_at) - pmod(unix_micros(created_at), 86400000000)) / 86400000000 AS INT))"
+_ORDER_KEYS = f"""CAST(id AS STRING) AS order_id, {_DAY} AS order_date, CAST(trunc({_DAY}, 'month') AS DATE) AS order_month,
+    financial_status <=> 'paid' AS is_completed"""
+LINE_ITEM_KEYS = ["id", "product_id", "variant_id", "title", "sku", "vendor", "quantity", "price", "total_discount"]
+# Tag words that flag customers (matched as lower-case substrings).
+VIP_TAG = "vip"
+REFERRAL_TAG = "referral"
 
 
 def live_orders(raw_orders: DataFrame) -> DataFrame:
     """Raw order rows with an id that are not soft-deleted (all versions and copies)."""
-    return raw_orders.where(F.col("id").isNotNull() & F.col("deleted_at").isNull())
+    return raw_orders.where(LIVE_ORDERS)
 
 
-def _order_keys() -> list[Column]:
-    day = utc_date("created_at")
-    return [
-        F.col("id").cast("string").alias("order_id"),
-        day.alias("order_date"),
-        month_start(day).alias("order_month"),
-        is_paid("financial_status").alias("is_completed"),
-    ]
+def orders_sql(source: str) -> str:
+    """Live orders of every status with customer id, billing location and completion flag."""
+    return f"""
+SELECT order_id, {json_scalar_sql("customer.id")} AS customer_id, created_at, order_date, order_month, financial_status,
+    fulfillment_status, is_completed, total_price, subtotal_price, total_discounts, total_tax, currency,
+    {json_scalar_sql("billing.city")} AS billing_city, {json_scalar_sql("billing.country_code")} AS billing_country,
+    line_items, tags, source_name, landing_site
+FROM (
+  SELECT {_ORDER_KEYS}, {json_fields_sql(parse_json_sql("customer"), ["id"])} AS customer,
+      {json_fields_sql(parse_json_sql("billing_address"), ["city", "country_code"])} AS billing,
+      created_at, financial_status, fulfillment_status, total_price, subtotal_price, total_discounts, total_tax, currency,
+      line_items, tags, source_name, landing_site
+  FROM {source} WHERE {LIVE_ORDERS})"""
+
+
+def _integer_sql(text: str, what: str) -> str:
+    """Integer text to bigint; text that is not an integer fails the job (in any ANSI mode)."""
+    return f"""CASE WHEN {text} IS NOT NULL AND try_cast({text} AS BIGINT) IS NULL
+    THEN CAST(raise_error('not an integer {what}: ' || {text}) AS BIGINT) ELSE try_cast({text} AS BIGINT) END"""
 
 
-def stg_orders(raw_orders: DataFrame) -> DataFrame:
-    """Live orders of every status with customer id, billing location and completion flag."""
-    customer = parse_json_text("customer")
-    billing = json_fields(parse_json_text("billing_address"), ["city", "country_code"])
-    order_id, order_date, order_month, is_completed = _order_keys()
-    return live_orders(raw_orders).select(
-        order_id,
-        json_scalar(customer, "id").alias("customer_id"),
-        "created_at",
-        order_date,
-        order_month,
-        "financial_status",
-        "fulfillment_status",
-        is_completed,
-        "total_price",
-        "subtotal_price",
-        "total_discounts",
-        "total_tax",
-        "currency",
-        billing["city"].alias("billing_city"),
-        billing["country_code"].alias("billing_country"),
-        "line_items",
-        "tags",
-        "source_name",
-        "landing_site",
-    )
+def order_lines_sql(source: str, extra: tuple[str, ...] = ()) -> str:
+    """Typed line items of live orders; ``line_total`` is quantity times unit price.
 
+    NULL, ``[]`` and text that is not a JSON array give no row. ``extra`` carries further columns
+    of the order row (e.g. its currency) onto each line.
+    """
+    carried = "".join(f", {c}" for c in extra)
+    texts = ", ".join(f"{json_scalar_sql(f'item.{k}')} AS {k}" for k in LINE_ITEM_KEYS)
+    return f"""
+SELECT order_id, order_date, order_month, is_completed, line_item_id, product_id, variant_id, product_title, sku, vendor,
+    quantity, unit_price, total_discount, CAST(quantity * unit_price AS DECIMAL(18,2)) AS line_total{carried}
+FROM (
+  SELECT order_id, order_date, order_month, is_completed, id AS line_item_id, product_id, variant_id, title AS product_title,
+      sku, vendor, {_integer_sql("quantity", "quantity")} AS quantity, CAST(price AS DECIMAL(18,2)) AS unit_price,
+      CAST(total_discount AS DECIMAL(18,2)) AS total_discount{carried}
+  FROM (
+    SELECT order_id, order_date, order_month, is_completed, {texts}{carried}
+    FROM (
+      SELECT order_id, order_date, order_month, is_completed, {json_fields_sql("element", LINE_ITEM_KEYS)} AS item{carried}
+      FROM (
+        SELECT {_ORDER_KEYS}, explode(try_variant_get({parse_json_sql("line_items")}, '$', 'array<variant>')) AS element{carried}
+        FROM {source} WHERE {LIVE_ORDERS}))))"""
+
+
+def customers_sql(source: str) -> str:
+    """Customers with an id (all versions): acquisition month, address fields, tag flags."""
+    fields = ["first_name", "last_name", "city", "country_code"]
+    return f"""
+SELECT customer_id, email, created_at, first_seen_date, CAST(trunc(first_seen_date, 'month') AS DATE) AS acquisition_month,
+    {", ".join(f"{json_scalar_sql(f'address.{k}')} AS {k}" for k in fields)}, tags,
+    coalesce(contains(lower(tags), '{VIP_TAG}'), false) AS is_vip, coalesce(contains(lower(tags), '{REFERRAL_TAG}'), false) AS is_referral
+FROM (
+  SELECT CAST(id AS STRING) AS customer_id, email, created_at, {_DAY} AS first_seen_date,
+      {json_fields_sql(parse_json_sql("default_address"), fields)} AS address, tags
+  FROM {source} WHERE id IS NOT NULL)"""
 
-def strict_bigint(text: Column, what: str) -> Column:
-    """Integer text to bigint; text that is not an integer fails the job (in any ANSI mode)."""
-    value = text.try_cast("bigint")
-    return F.when(text.isNotNull() & value.isNull(),
-                  F.raise_error(F.concat(F.lit(f"not an integer {what}: "), text))).otherwise(value)
 
+# Raw table and SQL of each model that is published as a view.
+VIEWS = {
+    "stg_orders": ("shop_orders", orders_sql),
+    "stg_order_lines": ("shop_orders", order_lines_sql),
+    "stg_customers": ("shop_customers", customers_sql),
+}
 
-def line_item_elements(raw_orders: DataFrame, with_index: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Live orders' key columns with one row per element of ``line_items`` (as VARIANT).
 
-    NULL, ``[]`` and text that is not a JSON array give no row.
-    """
-    items = json_array(parse_json_text("line_items"))
-    gen = F.posexplode(items).alias("line_index", "item") if with_index else F.explode(items).alias("item")
-    return live_orders(raw_orders).select(*_order_keys(), *extra, gen)
+def _over(raw: DataFrame, sql: str) -> DataFrame:
+    allow_repeated_keys(raw.sparkSession)
+    return raw.sparkSession.sql(sql, source=raw)
+
+
+def stg_orders(raw_orders: DataFrame) -> DataFrame:
+    """Staged orders over any DataFrame of raw orders, see ``orders_sql``."""
+    return _over(raw_orders, orders_sql("{source}"))
 
 
 def stg_order_lines(raw_orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed line items of live orders; ``line_total`` is quantity times unit price.
+    """Staged line items over any DataFrame of raw orders, see ``order_lines_sql``."""
+    return _over(raw_orders, order_lines_sql("{source}", extra))
 
-    ``extra`` carries further columns of the order row (e.g. its currency) onto each line.
-    """
-    f = json_fields(F.col("item"), LINE_ITEM_KEYS)
-    quantity = strict_bigint(f["quantity"], "quantity")
-    unit_price = to_money(f["price"])
-    return line_item_elements(raw_orders, extra=extra).select(
-        "order_id", "order_date", "order_month", "is_completed",
-        f["id"].alias("line_item_id"),
-        f["product_id"].alias("product_id"),
-        f["variant_id"].alias("variant_id"),
-        f["title"].alias("product_title"),
-        f["sku"].alias("sku"),
-        f["vendor"].alias("vendor"),
-        quantity.alias("quantity"),
-        unit_price.alias("unit_price"),
-        to_money(f["total_discount"]).alias("total_discount"),
-        to_money(quantity * unit_price).alias("line_total"),
-        *extra,
-    )
 
+def stg_customers(raw_customers: DataFrame) -> DataFrame:
+    """Staged customers over any DataFrame of raw customers, see ``customers_sql``."""
+    return _over(raw_customers, customers_sql("{source}"))
 
-LINE_ITEM_KEYS = ["id", "product_id", "variant_id", "title", "sku", "vendor", "quantity", "price", "total_discount"]
 
+def publish_view(spark: SparkSession, model: str, folder: str, name: str | None = None) -> DataFrame:
+    """Publish a staging model over the landed files in ``folder`` as a view that is always fresh.
 
-# Tag words that flag customers (matched as lower-case substrings).
-VIP_TAG = "vip"
-REFERRAL_TAG = "referral"
+    The session keeps the view's text and reads it anew at each use, so files that land later are
+    in it without a refresh.
+    """
+    table, sql = VIEWS[model]
+    name = name or model
+    allow_repeated_keys(spark)
+    path = f"{folder.rstrip('/')}/{table}.parquet".replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql(f'parquet.`{path}`')}")
+    return spark.table(name)
 
 
-def stg_customers(raw_customers: DataFrame) -> DataFrame:
-    """Customers with an id (all versions): acquisition month, address fields, tag flags."""
-    address = json_fields(parse_json_text("default_address"), ["first_name", "last_name", "city", "country_code"])
-    day = utc_date("created_at")
-    return raw_customers.where(F.col("id").isNotNull()).select(
-        F.col("id").cast("string").alias("customer_id"),
-        "email",
-        "created_at",
-        day.alias("first_seen_date"),
-        month_start(day).alias("acquisition_month"),
-        address["first_name"].alias("first_name"),
-        address["last_name"].alias("last_name"),
-        address["city"].alias("city"),
-        address["country_code"].alias("country_code"),
-        "tags",
-        contains_ci("tags", VIP_TAG).alias("is_vip"),
-        contains_ci("tags", REFERRAL_TAG).alias("is_referral"),
-    )
+def strict_bigint(text: Column, what: str) -> Column:
+    """Integer text to bigint; text that is not an integer fails the job (in any ANSI mode)."""
+    value = text.try_cast("bigint")
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not an integer {what}: "), text))).otherwise(value)
 
 
-def successful_refund_amount(transactions: Column) -> Column:
+def successful_refund_amount(transactions: str) -> Column:
     """Exact sum of ``amount`` over refund transactions that succeeded; 0 when none;
     NULL when the text is not a JSON array."""
     elems = json_array(parse_json_text(transactions))
@@ -142,7 +145,7 @@ def successful_refund_amount(transactions: Column) -> Column:
     return F.when(elems.isNotNull(), to_money(total))
 
 
-def _refund_currency(transactions: Column) -> Column:
+def _refund_currency(transactions: str) -> Column:
     elems = json_array(parse_json_text(transactions))
     ok = F.filter(elems, lambda t: (json_scalar(t, "kind") == "refund") & (json_scalar(t, "status") == "success"))
     currencies = F.array_distinct(F.transform(ok, lambda t: json_scalar(t, "currency")))
@@ -159,8 +162,8 @@ def stg_refunds(raw_refunds: DataFrame) -> DataFrame:
         F.col("order_id").cast("string").alias("order_id"),
         "created_at",
         utc_date("created_at").alias("refund_date"),
-        successful_refund_amount(F.col("transactions")).alias("refund_amount"),
-        _refund_currency(F.col("transactions")).alias("currency"),
+        successful_refund_amount("transactions").alias("refund_amount"),
+        _refund_currency("transactions").alias("currency"),
         F.when(lines.isNotNull(), qty).alias("refunded_quantity"),
     )
 

@@ -22,7 +22,7 @@ def parse(doc):
     if doc is None:
         return None
     try:
-        return json.loads(doc, parse_float=Decimal)
+        return json.loads(doc, parse_float=str)
     except ValueError:
         return None
 
@@ -35,8 +35,6 @@ def scalar(d, key):
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, Decimal):
-        return f"{v:.1f}" if v == v.to_integral_value() else format(v.normalize(), "f")
     return str(v)
 
 

@@ -151,4 +151,4 @@ def test_json_text_after_a_value_is_invalid_and_fractions_stay(spark):
     got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string") \
         .select("i", json_scalar(doc, "q").alias("q"), json_scalar(doc, "p").alias("p"), doc.isNotNull().alias("valid")).orderBy("i").collect()
     assert [r["q"] for r in got] == ["2.0", "2", None, None, None, None]
-    assert got[0]["p"] == "19.9" and [r["valid"] for r in got] == [True, True, False, False, False, False]
+    assert got[0]["p"] == "19.90" and [r["valid"] for r in got] == [True, True, False, False, False, False]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shoplake import jobs
 from shoplake.operators import latest_per_key
 from shoplake.plans import marts, staging
-from shoplake.plans.refresh import read_view
 from shoplake.session import table_path
 from shoplake.sources import RawTables
 from shoplake.sources.snapshots import Pointer, SnapshotTable
@@ -146,6 +145,6 @@ def test_staging_view_shows_rows_that_landed_after_publishing(spark, odd, tmp_pa
     rows = odd.orders.where("id IS NOT NULL AND deleted_at IS NULL").limit(20)
     rows.write.parquet(f"{landing}/shop_orders.parquet")
     jobs.stg_orders(spark, landing)
-    before = read_view(spark, "stg_orders").count()
+    before = spark.table("stg_orders").count()
     rows.write.mode("append").parquet(f"{landing}/shop_orders.parquet")
-    assert read_view(spark, "stg_orders").count() == 2 * before
+    assert spark.table("stg_orders").count() == 2 * before
