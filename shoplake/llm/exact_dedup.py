@@ -40,14 +40,28 @@ def _is_set(bitmap: str, bit: Column) -> Column:
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
 
 
-def repeated_bits(rows: DataFrame, digest: str, blocks: int) -> DataFrame:
-    """The filter: one bitmap per block, with the bits that at least two rows of ``rows`` set."""
-    block, bits = _places(digest, blocks)
-    hits = rows.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
-    return hits.groupBy("block", "bit").agg(F.count("*").alias("hits")).where("hits > 1") \
+def filter_blocks(keys: int) -> int:
+    """Blocks of a filter for so many keys."""
+    return min(MOST_BLOCKS, max(1, -(-keys * BITS_PER_ROW // BLOCK_BITS)))
+
+
+def key_bits(keys: DataFrame, key: str, blocks: int, least: int = 1) -> DataFrame:
+    """A filter of keys: one bitmap per block, with the bits that at least ``least`` rows of ``keys`` set."""
+    block, bits = _places(key, blocks)
+    hits = keys.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
+    return hits.groupBy("block", "bit").agg(F.count("*").alias("hits")).where(F.col("hits") >= least) \
         .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
 
 
+def flag_members(rows: DataFrame, key: str, found: DataFrame, blocks: int, out: str) -> DataFrame:
+    """``rows`` with ``out``: false where ``key`` is null or surely not in the filter ``found``."""
+    block, bitmap = unused(rows, "block"), unused(rows, "bitmap")
+    at, bits = _places(key, blocks)
+    hit = F.col(key).isNotNull() & _is_set(bitmap, bits[0]) & _is_set(bitmap, bits[1])
+    return rows.withColumn(block, at).join(F.broadcast(found.toDF(block, bitmap)), block, "left") \
+        .withColumn(out, F.coalesce(hit, F.lit(False))).drop(block, bitmap)
+
+
 def mark_copies(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_id") -> DataFrame:
     """``rows`` with ``keep_id``, ``group_size`` and ``kept``.
 
@@ -63,14 +77,10 @@ def mark_copies(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_id
     rows = rows.drop(*(c for c in made if c not in (digest, key)))
     names = list(rows.columns)
     total = rows.count()
-    blocks = min(MOST_BLOCKS, max(1, -(-total * BITS_PER_ROW // BLOCK_BITS)))
-    block, bitmap, same, last, size = (unused(rows, n) for n in ("block", "bitmap", "same", "last", "size"))
-
-    found = repeated_bits(rows.where(F.col(digest).isNotNull()), digest, blocks).toDF(block, bitmap)
-    at, bits = _places(digest, blocks)
-    tested = rows.withColumn(block, at).join(F.broadcast(found), block, "left")
-    suspect = F.coalesce(F.col(digest).isNotNull() & _is_set(bitmap, bits[0]) & _is_set(bitmap, bits[1]), F.lit(False))
-    unique = tested.where(~suspect).select(*names, F.col(key).alias(last), F.lit(1).cast("long").alias(size))
+    blocks = filter_blocks(total)
+    suspect, same, last, size = (unused(rows, n) for n in ("suspect", "same", "last", "size"))
+    tested = flag_members(rows, digest, key_bits(rows.where(F.col(digest).isNotNull()), digest, blocks, least=2), blocks, suspect)
+    unique = tested.where(~F.col(suspect)).select(*names, F.col(key).alias(last), F.lit(1).cast("long").alias(size))
 
     suspects = tested.where(suspect).select(*names)
     groups = suspects.groupBy(F.col(digest).alias(same)).agg(F.max(key).alias(last), F.count("*").alias(size))

@@ -82,7 +82,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed",
-        "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,13 +65,14 @@ def plan_mixture(docs: DataFrame, schedules: Callable[[list], Mapping[str | None
     """
     made = ("size", "source_size", "target", "taken", "positions")
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
-    sized = docs.withColumn("_size", size).drop(*made).withColumnRenamed("_size", "size") \
-        .withColumn("_order", F.xxhash64(key, F.lit("mix")))
+    # The columns of docs may have any names, so they travel in a struct.
+    sized = docs.select(F.struct(*(c for c in docs.columns if c not in made)).alias("_row"), F.col(key).alias("_key"),
+                        F.col(source).alias("_from"), size.alias("size")).withColumn("_order", F.xxhash64("_key", F.lit("mix")))
     # Running sums take two steps, over buckets and within them, so that a large source is split.
     buckets = max(1, int(docs.count() ** 0.5))
     sized = sized.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
-    sums = cut_lineage(sized.groupBy(source, "_bucket").agg(F.sum("size").alias("_sum")))
-    sizes = {r[0]: r[1] for r in sums.groupBy(source).agg(F.sum("_sum")).collect()}
+    sums = cut_lineage(sized.groupBy("_from", "_bucket").agg(F.sum("size").alias("_sum")))
+    sizes = {r[0]: r[1] for r in sums.groupBy("_from").agg(F.sum("_sum")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     curves = schedules(names)
     asked = {s: integrals(curves[s]) for s in names}
@@ -81,10 +82,10 @@ def plan_mixture(docs: DataFrame, schedules: Callable[[list], Mapping[str | None
     table = docs.sparkSession.createDataFrame(
         rows, "_source string, _index int, source_size long, target double, _curve array<struct<x:double,w:double,asked:double>>")
     before = Window.partitionBy("_index").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.join(table.select("_source", "_index"), F.col(source).eqNullSafe(F.col("_source"))) \
+    starts = sums.join(table.select("_source", "_index"), F.col("_from").eqNullSafe(F.col("_source"))) \
         .select("_index", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("_index", "_bucket").orderBy("_order", key, "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.join(table, F.col(source).eqNullSafe(F.col("_source"))).join(starts, ["_index", "_bucket"]) \
+    inside = Window.partitionBy("_index", "_bucket").orderBy("_order", "_key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.join(table, F.col("_from").eqNullSafe(F.col("_source"))).join(starts, ["_index", "_bucket"]) \
         .withColumn("_start", F.col("_start") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
     # A copy counts if its middle lies before the target.
     copies = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.ceil(
@@ -94,7 +95,7 @@ def plan_mixture(docs: DataFrame, schedules: Callable[[list], Mapping[str | None
         F.col("_curve"), F.least(F.lit(1.0), F.coalesce(F.try_divide(i * F.col("source_size") + F.col("_start"), "target"), F.lit(0.0))) * whole))
     return placed.withColumn("_copies", copies).withColumn("positions", due) \
         .withColumn("taken", F.col("_copies") * F.col("size")) \
-        .select(*(c for c in docs.columns if c not in made), *made)
+        .select("_row.*", *made)
 
 
 def _progress(curve: Column, asked: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StructType
 
 from shoplake.llm.batches import add_columns, extended
+from shoplake.llm.exact_dedup import filter_blocks, key_bits, flag_members
 from shoplake.llm.minhash import mix, powers
 from shoplake.session import work_path
 from shoplake.sources.raw import overwrite_table
@@ -199,16 +200,12 @@ def _crowded_offsets(near: DataFrame, length: int, stored: Callable[[DataFrame,
     return found.select("anchor", "around", "core", "hull").join(runs.unionByName(whole), ["core", "hull"]).select("anchor", "around", "low", "high")
 
 
-def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+def _repeated_strings(texts: DataFrame, length: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Spans of repeated strings in different texts: columns _a, _b (the text) and _spans.
 
-    ``texts`` has the columns _a, _b and text; equal texts may occur more than once.
+    ``texts`` has the columns _a, _b and text, each text once. Most anchors occur once. A first pass
+    tells which hashes of anchors come again, and the second one stores the places of these alone.
     """
-    spark = texts.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        return overwrite_table(df, work_path(spark, name))
-
     def anchors(rows: list[str | None]) -> list[pa.Array]:
         text, place, anchor, around = find_anchors([(t or "").encode() for t in rows], length)
         offsets = np.searchsorted(text, np.arange(len(rows) + 1)).astype(np.int32)
@@ -216,7 +213,12 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(offsets), fields)]
 
     kind = ArrayType(StructType().add("place", "integer").add("anchor", "long").add("around", "long"))
-    found = stored(add_columns(texts, "text", {"_found": kind}, anchors, drop=("text",)).select("_a", "_b", F.inline("_found")), "anchors")
+    every = add_columns(texts, "text", {"_found": kind}, anchors, drop=("text",))
+    again = stored(every.select(F.explode("_found.anchor").alias("anchor")).groupBy("anchor").agg(F.count("*").alias("_hits"))
+                   .where("_hits > 1").select("anchor"), "repeated_anchors")
+    blocks = filter_blocks(again.count())
+    found = stored(flag_members(every.select("_a", "_b", F.inline("_found")), "anchor", key_bits(again, "anchor", blocks), blocks, "_again")
+                   .where("_again").drop("_again"), "anchors")
     spot = F.xxhash64("_a", "_b", "place")
     around = found.groupBy("anchor", "around").agg(F.min(spot).alias("_low"), F.max(spot).alias("_high"), *(F.first(c).alias(c) for c in ("_a", "_b", "place")))
     kinds = around.groupBy("anchor").agg(F.count("*").alias("_kinds"), F.max(F.col("_low") != F.col("_high")).alias("_twice"))
@@ -226,7 +228,7 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     # The text around one occurrence of each kind of surroundings, where there are several kinds.
     reach = length - ANCHOR
     wanted = around.where("_kinds > 1").groupBy("_a", "_b").agg(F.collect_list(F.struct("place", "anchor", "around", "_kinds")).alias("_places"))
-    single = texts.groupBy("_a", "_b").agg(F.any_value("text").alias("text")).join(wanted, ["_a", "_b"])
+    single = texts.join(wanted, ["_a", "_b"])
     data = F.encode("text", "UTF-8")
     near = single.select(data.alias("_data"), F.inline("_places")).select(
         "anchor", "around", "_kinds",
@@ -254,34 +256,52 @@ def _repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     return found.join(covered, ["anchor", "around"]).select("_a", "_b", spans.alias("_spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", spare_copies: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_removed`` and ``n_spans``.
 
     Every byte of a text that is covered by a string of ``length`` bytes which also starts at
     another place, in the same text or in any other row's, is removed. ``kept`` has the remaining
     bytes, ``n_removed`` the number of removed ones and ``n_spans`` the separate runs they made up.
     Texts are taken in UTF-8, null as empty; shorter ones are never changed. Of repeated rows
-    with a long enough text nothing is kept. Existing columns of the three names are replaced.
+    with a long enough text nothing is kept; with ``spare_copies`` equal texts count as one, and
+    all of them keep what is not repeated elsewhere. Existing columns of the three names are replaced.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR} bytes")
-    made = ("kept", "n_removed", "n_spans")
-    keyed = docs.drop(*made).withColumns({"_a": F.xxhash64(text), "_b": F.xxhash64(F.lit(7), text)})
-    texts = keyed.where(F.octet_length(text) >= length).select("_a", "_b", F.col(text).alias("text"))
-    copies = texts.groupBy("_a", "_b").agg(F.count("*").alias("_rows")).where("_rows > 1")
-    spans = _repeated_strings(texts, length).unionByName(
-        copies.select("_a", "_b", F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))).alias("_spans")))
-    merged = spans.groupBy("_a", "_b").agg(F.flatten(F.collect_set("_spans")).alias("_spans"))
-    joined = keyed.join(merged, ["_a", "_b"], "left")
+    spark, made = docs.sparkSession, ("kept", "n_removed", "n_spans")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return overwrite_table(df, work_path(spark, name))
+
     names = [c for c in docs.columns if c not in made]
+    # Extra columns may have any names, so they travel in a struct.
+    keyed = docs.select(F.struct(*names).alias("_row"), F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(7), text).alias("_b"))
+    long = docs.where(F.octet_length(text) >= length).select(F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(7), text).alias("_b"), F.col(text).alias("text"))
+    rows = long.count()
+    blocks = filter_blocks(rows)
+    tested = flag_members(long, "_a", key_bits(long, "_a", blocks, least=2), blocks, "_maybe")
+    copies = stored(tested.where("_maybe").groupBy("_a", "_b").agg(F.any_value("text").alias("text"), F.count("*").alias("_rows")), "copies")
+    texts = tested.where("NOT _maybe").select("_a", "_b", "text").unionByName(copies.select("_a", "_b", "text"))
+
+    spans = _repeated_strings(texts, length, stored)
+    if not spare_copies:
+        whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
+        spans = spans.unionByName(copies.where("_rows > 1").select("_a", "_b", whole.alias("_spans")))
+    merged = stored(spans.groupBy("_a", "_b").agg(F.flatten(F.collect_set("_spans")).alias("_spans")), "spans")
+    # Texts with over a thousandth of all rows each are fewer than a thousand; their rows stay where they are.
+    large = copies.where(F.col("_rows") > rows / 1000).select("_a", "_b").join(merged, ["_a", "_b"], "left")
+    placed = keyed.join(F.broadcast(large.withColumn("_large", F.lit(True))), ["_a", "_b"], "left")
+    joined = placed.where("_large").select("_row", "_spans") \
+        .unionByName(placed.where("_large IS NULL").drop("_spans").join(merged, ["_a", "_b"], "left").select("_row", "_spans"))
     schema = extended(docs.select(*names), *zip(made, (BinaryType(), LongType(), LongType())))
 
     def run(batches):
         for batch in batches:
-            data = [(t or "").encode() for t in batch.column(text).to_pylist()]
+            row = batch.column("_row")
+            data = [(t or "").encode() for t in row.field(text).to_pylist()]
             done = [remove_spans(d, [(s["start"], min(s["end"], len(d))) for s in spans or ()]) for d, spans in zip(data, batch.column("_spans").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array([k for k, _ in done], pa.binary()),
+                [*(row.field(c) for c in names), pa.array([k for k, _ in done], pa.binary()),
                  pa.array([len(d) - len(k) for d, (k, _) in zip(data, done)], pa.int64()), pa.array([n for _, n in done], pa.int64())],
                 names=[*names, *made])
 

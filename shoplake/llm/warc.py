@@ -208,7 +208,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                         yield from parse_records(zstandard.ZstdDecompressor().decompress(bundle.read(size)))
         return _batches(rows(), schema, 4 << 20)
 
-    return bundles.mapInArrow(read, RECORD_SCHEMA)
+    # The list of bundles is short, and Spark would read them all in one task.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, RECORD_SCHEMA)
 
 
 def fetch_records(spark: SparkSession, folder: str, page_ids: list[int]) -> list[tuple]:

@@ -76,6 +76,18 @@ def test_repeated_strings_are_removed_byte_by_byte(spark, texts, monkeypatch, cr
         assert (got[i]["n_removed"], got[i]["n_spans"]) == (len(gone), sum(j - 1 not in gone for j in gone))
 
 
+def test_equal_texts_are_spared_as_one(spark, texts):
+    docs = _docs(spark, texts + texts[10:14]).withColumnsRenamed({"component": "_spans"}).withColumn("_a", F.lit("own"))
+    alone = {r["doc_id"]: r for r in repeats.remove_repeats(_docs(spark, texts[:7] + texts[8:]), 150).collect()}
+    got = repeats.remove_repeats(docs, 150, spare_copies=True)
+    assert got.columns == ["doc_id", "text", "_spans", "_a", "kept", "n_removed", "n_spans"]
+    got = {r["doc_id"]: r for r in got.collect()}
+    assert all(r["_a"] == "own" and r["_spans"] == f"c{i}" for i, r in got.items()) and got[7]["kept"] == got[8]["kept"]
+    for i in range(8, len(texts)):
+        assert got[i]["kept"] == alone[i - 1]["kept"]
+    assert [got[len(texts) + i]["kept"] for i in range(4)] == [got[10 + i]["kept"] for i in range(4)]
+
+
 def test_deduplication_of_empty_tables(spark, texts):
     empty = _docs(spark, texts).limit(0)
     assert minhash.near_duplicates(empty).count() == 0

@@ -51,7 +51,7 @@ def test_exact_copies_match_plain_groups(docs, texts):
 
 def test_only_possible_copies_are_shuffled(docs, texts):
     keyed = docs.select("doc_id", exact_dedup.text_digest("text").alias("text_sha256"))
-    found = exact_dedup.repeated_bits(keyed, "text_sha256", 1)
+    found = exact_dedup.key_bits(keyed, "text_sha256", 1, least=2)
     set_bits = found.select(F.sum(F.bitmap_count("bitmap"))).first()[0]
     repeated = sum(n > 1 for n in Counter(t or "" for t in texts).values())
     assert repeated < set_bits <= 2 * repeated + 12
