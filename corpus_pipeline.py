@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe_codec, jobs, minhash, mixture, repeats, toxicity
+from shoplake.llm.batches import unused
 from shoplake.operators.positions import running_start
 from shoplake.session import work_path
 
@@ -20,21 +21,33 @@ PASSAGE_BYTES = 200
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents whose toxicity score reaches ``TOXIC_SCORE``."""
+    """Leave out documents whose toxicity score reaches ``TOXIC_SCORE``; null and empty texts are scored too."""
+    score = unused(docs, "toxicity")
     model = toxicity.fit_toxicity_model(docs, jobs.known_toxicity(jobs.read_table(spark, folder, "labels")))
-    scored = toxicity.score_toxicity(docs, model, score="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_SCORE).select(*docs.columns)
+    scored = toxicity.score_toxicity(docs, model, score=score)
+    return scored.where(F.col(score) < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree by 80 % or more."""
+    """Keep one document of each group whose five-word shingles agree by 80 % or more.
+
+    Rows that share their doc_id, or have none, cannot be told apart by it; of those with the same
+    text, one stays. Texts without words are all kept.
+    """
     surplus = minhash.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    shared = rest.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1 OR _id IS NULL").select("_id")
+    is_shared = rest["doc_id"].eqNullSafe(shared["_id"])
+    return rest.join(shared, is_shared, "left_anti") \
+        .unionByName(rest.join(shared, is_shared, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages of ``PASSAGE_BYTES`` or more that occur more than once out of all texts."""
-    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
+    """Take passages of ``PASSAGE_BYTES`` or more that occur more than once out of all texts.
+
+    Texts that are equal as a whole count as one, so no text is lost for having a copy.
+    """
+    left = repeats.remove_repeats(docs, length=PASSAGE_BYTES, spare_copies=True)
     # A passage may start or end inside a character. What is left of it turns into U+FFFD, which is dropped.
     rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))

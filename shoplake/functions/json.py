@@ -32,8 +32,9 @@ def parse_json_sql(text: str) -> str:
     """SQL that turns the JSON text of an SQL expression into a VARIANT, see ``parse_json_text``."""
     marked = f"""regexp_replace({text}, r'{_NUMBER}', '$1"{MARK}$2"')"""
     # The parser stops after the first value; as an array's only element it has to be all there is.
-    values = f"try_parse_json('[' || {marked} || ']')"
-    return f"CASE WHEN try_variant_get({values}, '$[1]', 'variant') IS NULL THEN try_variant_get({values}, '$[0]', 'variant') END"
+    # The lambda has the text parsed once, where plain SQL would repeat it for each mention.
+    only = "CASE WHEN try_variant_get(v, '$[1]', 'variant') IS NULL THEN try_variant_get(v, '$[0]', 'variant') END"
+    return f"transform(array(try_parse_json('[' || {marked} || ']')), v -> {only})[0]"
 
 
 def json_scalar_sql(value: str) -> str:
