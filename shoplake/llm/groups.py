@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 128
@@ -38,6 +38,17 @@ def compare_within_groups(members: DataFrame, group: str, key: str, compare: Cal
     return dealt.drop("_members", "_blocks", "_other").groupBy(group, "_first", "_second").applyInArrow(run, schema)
 
 
+def join_uneven(rows: DataFrame, table: DataFrame, keys: list[str], is_large: Column) -> DataFrame:
+    """``rows`` joined to ``table``, which has each of the ``keys`` once, without a hot key in one task.
+
+    ``is_large`` marks the rows of ``table`` that match over a thousandth of ``rows`` each. There are
+    fewer than a thousand, so they are sent to where the matching rows are.
+    """
+    large = F.broadcast(table.where(is_large))
+    rest = rows.join(large.select(*keys), keys, "left_anti").join(table.where(~is_large), keys)
+    return rows.join(large, keys).unionByName(rest)
+
+
 def spanning_links(count: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most ``count`` - 1 links that connect the same rows as the links between ``a`` and ``b``."""
     root = np.arange(count)

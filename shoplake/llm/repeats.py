@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapT
 
 from shoplake.llm.batches import add_columns, extended
 from shoplake.llm.exact_dedup import filter_blocks, key_bits, flag_members
+from shoplake.llm.groups import join_uneven
 from shoplake.llm.minhash import mix, powers
 from shoplake.session import work_path
 from shoplake.sources.raw import overwrite_table
@@ -220,10 +221,10 @@ def _repeated_strings(texts: DataFrame, length: int, stored: Callable[[DataFrame
     found = stored(flag_members(every.select("_a", "_b", F.inline("_found")), "anchor", key_bits(again, "anchor", blocks), blocks, "_again")
                    .where("_again").drop("_again"), "anchors")
     spot = F.xxhash64("_a", "_b", "place")
-    around = found.groupBy("anchor", "around").agg(F.min(spot).alias("_low"), F.max(spot).alias("_high"), *(F.first(c).alias(c) for c in ("_a", "_b", "place")))
+    around = found.groupBy("anchor", "around").agg(F.min(spot).alias("_low"), F.max(spot).alias("_high"), F.count("*").alias("_places"), *(F.first(c).alias(c) for c in ("_a", "_b", "place")))
     kinds = around.groupBy("anchor").agg(F.count("*").alias("_kinds"), F.max(F.col("_low") != F.col("_high")).alias("_twice"))
     around = stored(around.join(kinds.where("_kinds > 1 OR _twice"), "anchor")
-                    .select("anchor", "around", "_a", "_b", "place", "_kinds", (F.col("_low") != F.col("_high")).alias("_twice")), "surroundings")
+                    .select("anchor", "around", "_a", "_b", "place", "_kinds", "_places", (F.col("_low") != F.col("_high")).alias("_twice")), "surroundings")
 
     # The text around one occurrence of each kind of surroundings, where there are several kinds.
     reach = length - ANCHOR
@@ -253,7 +254,8 @@ def _repeated_strings(texts: DataFrame, length: int, stored: Callable[[DataFrame
     covered = offsets.unionByName(by_hash).unionByName(whole).groupBy("anchor", "around").agg(F.collect_set(F.struct("low", "high")).alias("_runs"))
     spans = F.transform("_runs", lambda r: F.struct(F.greatest(F.col("place") - r["high"], F.lit(0)).alias("start"),
                                                     (F.col("place") - r["low"] + length).alias("end")))
-    return found.join(covered, ["anchor", "around"]).select("_a", "_b", spans.alias("_spans"))
+    covered = stored(covered.join(around.select("anchor", "around", "_places"), ["anchor", "around"]), "covered")
+    return join_uneven(found, covered, ["anchor", "around"], F.col("_places") > found.count() / 1000).select("_a", "_b", spans.alias("_spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", spare_copies: bool = False) -> DataFrame:
