@@ -231,6 +231,11 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mart_reconciliation(s.mart("mart_revenue_monthly"), s.mart("mart_marketing_performance"))
 
 
+def sync_health(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    return quality.sync_health({"shop_orders": raw.orders, "shop_customers": raw.customers})
+
+
 # Customers
 
 def email_duplicates_normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +271,10 @@ def cohort_ltv_curve(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_ltv_curve(s.customers, s.orders, s.raw.fx_rates)
 
 
+def customer_base_monthly(spark: SparkSession, folder: str, window: int = 12) -> DataFrame:
+    return customers.customer_base_monthly(_Store(spark, folder).orders, window)
+
+
 def rfm_segments(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     return customers.rfm_segments(_Store(spark, folder).orders, as_of)
 

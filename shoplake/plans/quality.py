@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import json_array, json_is_number, json_is_object, json_scalar, parse_json_text
+from shoplake.functions import json_array, json_is_number, json_is_object, json_scalar, parse_json_text, utc_date
 from shoplake.operators import join_null_safe
 from shoplake.plans.staging import live_orders
 
@@ -255,3 +255,32 @@ def mart_integrity_checks(stg_orders: DataFrame, stg_customers: DataFrame, month
     return _union([parity, orders_match, revenue_match, share_bad, orphans, status]) \
         .withColumn("failures", F.col("failures").cast("long")) \
         .withColumn("passed", F.col("failures") == 0)
+
+
+def sync_health(tables: dict[str, DataFrame], late_hours: int = 48) -> DataFrame:
+    """Per table and calendar day: rows loaded, new and changed ids, late rows, and days of silence.
+
+    An id changes on a day that brings a later ``updated_at`` than all days before; an old version
+    that arrives late is no change. A row is late if it was loaded over ``late_hours`` after its
+    update. Days without rows are listed too, with the days since the last one that had some.
+    """
+    return _union([_table_health(name, rows, late_hours) for name, rows in tables.items()])
+
+
+def _table_health(name: str, rows: DataFrame, late_hours: int) -> DataFrame:
+    dated = rows.select("id", "updated_at", "synced_at", utc_date("synced_at").alias("sync_day")).where("sync_day IS NOT NULL")
+    late = F.unix_micros("synced_at") - F.unix_micros("updated_at") > F.lit(late_hours * 3_600_000_000)
+    loaded = dated.groupBy("sync_day").agg(F.count("*").alias("row_count"), F.count_if(late).alias("late_rows"))
+    # An id has one row per day here, however often it was loaded.
+    newest = dated.where("id IS NOT NULL").groupBy("id", "sync_day").agg(F.max("updated_at").alias("newest"))
+    earlier = Window.partitionBy("id").orderBy("sync_day").rowsBetween(Window.unboundedPreceding, -1)
+    seen = newest.withColumns({"is_new": F.count("*").over(earlier) == 0, "known": F.max("newest").over(earlier)})
+    changes = seen.groupBy("sync_day").agg(F.count_if("is_new").alias("new_ids"), F.count_if(~F.col("is_new") & (F.col("newest") > F.col("known"))).alias("changed_ids"))
+    span = loaded.agg(F.min("sync_day").alias("first"), F.max("sync_day").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("sync_day"))
+    # One row per calendar day from here on.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("sync_day")
+    last = F.last(F.when(F.col("row_count") > 0, F.col("sync_day")), ignorenulls=True).over(so_far)
+    return days.join(loaded, "sync_day", "left").join(changes, "sync_day", "left").na.fill(0).select(
+        F.lit(name).alias("table_name"), "sync_day", "row_count", "new_ids", "changed_ids", "late_rows",
+        F.datediff("sync_day", last).cast("long").alias("silent_days"))

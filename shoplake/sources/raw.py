@@ -27,6 +27,25 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     return reader.format(fmt).load(path)
 
 
+def check_landed_schema(spark: SparkSession, path: str, table: str) -> None:
+    """Fail if landed Parquet files lack a declared column or hold another type there.
+
+    Read with the declared schema, a renamed column would silently give NULLs. Spark looks at one
+    file's columns; integers may be shorter than declared, and times without a zone count as UTC.
+    """
+    landed = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+    same = {"int": "bigint", "smallint": "bigint", "timestamp_ntz": "timestamp"}
+    faults = []
+    for field in RAW_TABLES[table].fields:
+        kind, want = landed.get(field.name), field.dataType.simpleString()
+        if kind is None:
+            faults.append(f"{field.name} is missing")
+        elif want not in (kind, same.get(kind)):
+            faults.append(f"{field.name} is {kind}, not {want}")
+    if faults:
+        raise ValueError(f"{path} does not fit the table {table}: {'; '.join(faults)}")
+
+
 class RawTables:
     """The landed raw tables of one store, read lazily from ``folder/<table>.parquet``."""
 
@@ -35,7 +54,9 @@ class RawTables:
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, f"{self.folder}/{name}.parquet", name)
+        path = f"{self.folder}/{name}.parquet"
+        check_landed_schema(self.spark, path, name)
+        return read_raw(self.spark, path, name)
 
     def spread_table(self, name: str) -> DataFrame:
         """A table whose parsing dominates (nested JSON) with its input spread over the

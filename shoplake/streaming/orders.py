@@ -5,11 +5,13 @@ micro-batch to ``foreachBatch``, which merges it into a bucketed newest-version
 (greatest ``updated_at`` wins) and then refreshes only the mart rows the batch touches.
 Progress lives in the stream's checkpoint folder, so a restarted stream continues with
 the first unprocessed batch; a batch replayed after a failure is merged again with the
-same result, because newest-wins merging is idempotent.
+same result, because newest-wins merging is idempotent and what it touched was stored before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,24 @@ def _months_of(rows: DataFrame) -> DataFrame:
     return rows.select(month_start(utc_date("created_at")).alias("order_month")).distinct()
 
 
+def _touched(batch: DataFrame, orders: NewestVersionTable, affected: Callable[[DataFrame], DataFrame], path: str,
+             batch_id: int) -> DataFrame:
+    """What ``affected`` finds in a batch of orders and in the versions that it replaces.
+
+    It is stored before the batch is merged. A batch that comes again after a stop finds its own
+    versions in the table already, and still needs to know what they replaced.
+    """
+    def find() -> DataFrame:
+        before = orders.read()
+        found = affected(batch)
+        if before is not None:
+            replaced = before.join(batch.select("id").distinct(), "id", "left_semi").select(*batch.columns)
+            found = found.unionByName(affected(replaced))
+        return found.distinct()
+
+    return SnapshotTable(batch.sparkSession, path).current(str(batch_id), find)
+
+
 def stream_revenue_monthly(spark: SparkSession, source: str, orders: NewestVersionTable, mart_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monthly revenue mart current as order versions stream in.
@@ -65,13 +85,9 @@ def stream_revenue_monthly(spark: SparkSession, source: str, orders: NewestVersi
     """
     mart = SnapshotTable(spark, mart_path)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch.where(F.col("id").isNotNull()))
-        before = orders.read()
-        touched = _months_of(batch)
-        if before is not None:
-            touched = touched.unionByName(_months_of(before.join(batch.select("id").distinct(), "id", "left_semi")))
-        touched = cut_lineage(touched.distinct())
+        touched = _touched(batch, orders, _months_of, f"{checkpoint}-touched", batch_id)
         orders.merge(batch)
         current = orders.read(RAW_TABLES["shop_orders"])
         months = touched.select(F.col("order_month").alias("_touched_month"))
@@ -114,14 +130,9 @@ def stream_customer_ltv(spark: SparkSession, orders_source: str, customers_sourc
     orders it changes, before and after the change (order batches); only their rows are
     recomputed from the newest-version tables and replaced in the bucketed LTV table.
     """
-    def on_orders(batch: DataFrame, _batch_id: int) -> None:
+    def on_orders(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch.where(F.col("id").isNotNull()))
-        before = orders.read()
-        touched = _customer_of_orders(batch)
-        if before is not None:
-            touched = touched.unionByName(_customer_of_orders(
-                before.join(batch.select("id").distinct(), "id", "left_semi").select(*batch.columns)))
-        touched = cut_lineage(touched.distinct())
+        touched = _touched(batch, orders, _customer_of_orders, f"{checkpoint}-touched", batch_id)
         orders.merge(batch)
         if customers.read() is not None:
             ltv.replace_keys(_ltv_for(touched, orders, customers), touched)
