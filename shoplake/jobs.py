@@ -356,6 +356,11 @@ def campaign_roas(spark: SparkSession, folder: str) -> DataFrame:
     return marketing.campaign_roas(s.orders, s.raw.campaign_links, s.raw.ad_spend, s.raw.fx_rates)
 
 
+def campaign_customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    raw = RawTables(spark, folder)
+    return marketing.campaign_customer_value(raw.orders, raw.campaign_links, raw.ad_spend, raw.fx_rates)
+
+
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return marketing.campaign_performance(RawTables(spark, folder).ad_spend)
 
@@ -375,6 +380,12 @@ def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_return_rate(raw.orders, raw.refunds)
 
 
+def restock_plan(spark: SparkSession, folder: str, cutoff: str = "2025-12-01", horizon_days: int = 30) -> DataFrame:
+    """Sales forecast and units to reorder per variant, as known at ``cutoff`` (UTC)."""
+    raw = RawTables(spark, folder)
+    return products.restock_plan(raw.orders, raw.variants, utc_instant(cutoff), horizon_days)
+
+
 def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
     return products.also_bought_products(_Store(spark, folder).lines)
 

@@ -1,9 +1,12 @@
 """Product and vendor sales reports over completed order lines."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import casefold_key, json_array, json_scalar, parse_json_text, round_share, safe_ratio, to_money
+from shoplake.operators import latest_per_key
 from shoplake.plans.finance import newest_refunds, sold_orders
 from shoplake.plans.marts import completed
 from shoplake.plans.staging import stg_order_lines, strict_bigint
@@ -87,3 +90,24 @@ def also_bought_products(stg_lines: DataFrame, top_n: int = 5) -> DataFrame:
     return j.select("product_id", "also_rank", "also_bought_id", "shared_orders",
                     ratio(("shared_orders",), ("_held",)).alias("share"),
                     ratio(("shared_orders", "_orders"), ("_held", "_other")).alias("lift"))
+
+
+def restock_plan(raw_orders: DataFrame, variants: DataFrame, cutoff: datetime, horizon_days: int = 30, periods: int = 6) -> DataFrame:
+    """Expected sales of each variant in the ``horizon_days`` from ``cutoff``, and the units to reorder.
+
+    The forecast is the mean demand of the last ``periods`` periods of that length (fewer where the
+    orders do not reach back so far), from what was known at the cutoff: paid orders in the newest
+    version updated before it. Stock at hand is taken off, and missing stock added.
+    """
+    known = latest_per_key(raw_orders.where(F.col("updated_at") < F.lit(cutoff)), ["id"], "updated_at")
+    start = cutoff - timedelta(days=horizon_days * periods)
+    recent = known.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(cutoff)))
+    first = known.where("financial_status = 'paid' AND deleted_at IS NULL").agg(F.min("created_at")).first()[0]
+    reached = (cutoff - first.astimezone(cutoff.tzinfo)).days // horizon_days if first else 1
+    demand = completed(stg_order_lines(recent)).where("variant_id IS NOT NULL").groupBy("variant_id") \
+        .agg((F.sum("quantity") / F.lit(max(1, min(periods, reached)))).alias("units"))
+    predicted = F.greatest(F.coalesce("units", F.lit(0.0)), F.lit(0.0))
+    stock = F.coalesce("inventory_quantity", F.lit(0))
+    return variants.select(F.col("id").cast("string").alias("variant_id"), "sku", "inventory_quantity").join(demand, "variant_id", "left") \
+        .select("variant_id", "sku", "inventory_quantity", predicted.alias("predicted_units"),
+                F.greatest(F.ceil(predicted) - stock, F.lit(0)).cast("long").alias("reorder_units"))

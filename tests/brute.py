@@ -82,7 +82,7 @@ def stg_order_lines(raw: list[dict]) -> list[dict]:
                 "order_id": str(r["id"]), "order_date": d, "order_month": month(d),
                 "is_completed": r["financial_status"] == "paid",
                 "line_item_id": scalar(e, "id"), "currency": r["currency"],
-                "product_id": scalar(e, "product_id"), "vendor": scalar(e, "vendor"),
+                "product_id": scalar(e, "product_id"), "variant_id": scalar(e, "variant_id"), "vendor": scalar(e, "vendor"),
                 "quantity": qty, "unit_price": price,
                 "line_total": None if qty is None or price is None else qty * price,
             })
