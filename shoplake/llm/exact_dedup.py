@@ -92,3 +92,11 @@ def mark_copies(rows: DataFrame, digest: str = "text_sha256", key: str = "doc_id
     marked = unique.unionByName(in_large.drop(same)).unionByName(in_small.drop(same))
     return marked.select(*names, F.col(last).alias("keep_id"), F.col(size).alias("group_size"),
                          F.col(key).eqNullSafe(F.col(last)).alias("kept"))
+
+
+# What the marked copies of a table "documents" are, in DuckDB's SQL.
+EXACT_COPIES_SQL = """
+select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size, doc_id = max(doc_id) over same as kept, text_sha256
+from (select doc_id, sha256(coalesce(text, '')) as text_sha256 from documents)
+window same as (partition by text_sha256)
+"""

@@ -7,11 +7,12 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm import exact_dedup, fill_middle, importance
+from shoplake.llm import exact_dedup, fill_middle, importance, jobs
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,14 @@ def test_exact_copies_match_plain_groups(docs, texts):
     assert exact_dedup.mark_copies(keyed.limit(0)).count() == 0
 
 
+def test_copies_of_a_corpus_match_reference_sql(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM '{path}/documents.parquet'")
+    want = con.execute(exact_dedup.EXACT_COPIES_SQL).fetchall()
+    assert Counter(tuple(r) for r in jobs.exact_copies(spark, path).collect()) == Counter(want)
+
+
 def test_only_possible_copies_are_shuffled(docs, texts):
     keyed = docs.select("doc_id", exact_dedup.text_digest("text").alias("text_sha256"))
     found = exact_dedup.key_bits(keyed, "text_sha256", 1, least=2)
