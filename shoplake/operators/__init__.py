@@ -8,6 +8,7 @@ from shoplake.operators.components import connected_components, link_components
 from shoplake.operators.positions import add_position
 from shoplake.operators.scoring import rank_score
 from shoplake.operators.nulljoin import join_null_safe
+from shoplake.operators.broadcast import unsent
 
 __all__ = [
     "add_position",
@@ -20,4 +21,5 @@ __all__ = [
     "top_k_frequent",
     "top_value",
     "type2_history",
+    "unsent",
 ]

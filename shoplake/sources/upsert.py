@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import utc_date
-from shoplake.operators import latest_per_key
+from shoplake.operators import latest_per_key, unsent
 from shoplake.sources.snapshots import Pointer
 
 BUCKET = "_bucket"
@@ -85,7 +85,7 @@ class NewestVersionTable:
         rows = self._with_bucket(rows)
         current = self._read_buckets(touched)
         if current is not None:
-            kept = self._with_bucket(current).join(keys.select(self.key), self.key, "left_anti")
+            kept = self._with_bucket(current).join(unsent(keys.select(self.key)), self.key, "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
         self._replace_buckets(rows, touched, None)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import month_start, utc_date
+from shoplake.operators import unsent
 from shoplake.plans import marts, staging
 from shoplake.schemas import RAW_TABLES
 from shoplake.sources.snapshots import SnapshotTable
@@ -67,7 +68,7 @@ def _touched(batch: DataFrame, orders: NewestVersionTable, affected: Callable[[D
         before = orders.read()
         found = affected(batch)
         if before is not None:
-            replaced = before.join(batch.select("id").distinct(), "id", "left_semi").select(*batch.columns)
+            replaced = before.join(unsent(batch.select("id").distinct()), "id", "left_semi").select(*batch.columns)
             found = found.unionByName(affected(replaced))
         return found.distinct()
 
@@ -105,6 +106,7 @@ def stream_revenue_monthly(spark: SparkSession, source: str, orders: NewestVersi
 
 
 def _ltv_for(customer_ids: DataFrame, orders: NewestVersionTable, customers: NewestVersionTable) -> DataFrame:
+    customer_ids = unsent(customer_ids)
     raw_c = customers.read(RAW_TABLES["shop_customers"])
     raw_o = orders.read(RAW_TABLES["shop_orders"])
     c = staging.stg_customers(raw_c).join(customer_ids, "customer_id", "left_semi")
@@ -112,7 +114,7 @@ def _ltv_for(customer_ids: DataFrame, orders: NewestVersionTable, customers: New
         raw_o = c.sparkSession.createDataFrame([], RAW_TABLES["shop_orders"])
     o = staging.stg_orders(raw_o).join(customer_ids, "customer_id", "left_semi")
     ids = o.select(F.col("order_id").cast("long").alias("id")).distinct()
-    l = staging.stg_order_lines(raw_o.join(ids, "id", "left_semi"))
+    l = staging.stg_order_lines(raw_o.join(unsent(ids), "id", "left_semi"))
     return marts.customer_ltv_order_grain(c, o, l)
 
 

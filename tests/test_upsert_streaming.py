@@ -12,6 +12,7 @@ from shoplake.session import table_path
 from shoplake.sources import RawTables
 from shoplake.sources.snapshots import Pointer, SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
+from shoplake.streaming.orders import _ltv_for
 from shoplake.streaming import stream_customer_ltv, stream_newest_versions, stream_revenue_monthly
 
 
@@ -91,6 +92,15 @@ def test_streamed_ltv_matches_batch(spark, odd, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_customers_of_a_batch_are_not_gathered_in_the_driver(spark, odd, tmp_path):
+    orders, customers = (NewestVersionTable(spark, _fresh(tmp_path, n), "id", "updated_at", buckets=2) for n in ("oc", "cc"))
+    orders.merge(odd.orders)
+    customers.merge(odd.customers)
+    touched = SnapshotTable(spark, _fresh(tmp_path, "touched")).replace(odd.customers.select(F.col("id").cast("string").alias("customer_id")))
+    plan = _ltv_for(touched, orders, customers)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_of_a_merged_day_that_land_later_are_merged(spark, odd, tmp_path):
     table = NewestVersionTable(spark, _fresh(tmp_path, "late"), "id", "updated_at", buckets=4)
     day = odd.orders.where(F.col("id").isNotNull()).withColumn("synced_at", F.lit("2024-05-01 08:00:00").cast("timestamp"))
