@@ -11,6 +11,7 @@ from shoplake.functions import json_scalar, parse_json_text
 from shoplake.functions.json import allow_repeated_keys
 from shoplake.plans import marts
 from shoplake.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from shoplake.sources.snapshots import bucket_count
 
 LINE = '{"id": 7, "product_id": 1e3, "sku": 19.90, "variant_id": 123456789012345678901234567890123456789012, "title": "size 2.50, red", "quantity": 2, "price": "5.00"}'
 
@@ -74,3 +75,8 @@ def test_orders_and_lines_meet_without_a_shuffle(spark, folder):
         assert not re.search("parse_json", plan) and joined.agg(F.sum("units")).first()[0] == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_buckets_stay_small_as_tables_grow(spark):
+    for size in (200 << 20, 1 << 30, 8 << 30):
+        assert size / bucket_count(spark, size) <= 16 << 20
