@@ -1,8 +1,10 @@
 """Deduplication, mixing and classifiers on small invented documents, against plain Python."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,13 @@ def test_swaps_keep_neutral_mentions_clean(spark):
     assert fair.score(neutral) < 0.3 < plain.score(neutral)
     assert fair.score("we walked zorgle home") > 0.5 > fair.score("")
     assert toxicity.fit_toxicity_model(docs, labels.limit(0)).score("zorgle") < 0.01
+
+
+def test_anchors_of_a_full_slice_take_little_memory():
+    texts = [np.random.default_rng(i).bytes(2000) for i in range(1000)]
+    tracemalloc.start()
+    try:
+        assert len(repeats.find_anchors(texts, 400)[0]) > 1000
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
