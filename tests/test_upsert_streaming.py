@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoplake import jobs
 from shoplake.operators import latest_per_key
 from shoplake.plans import marts, staging
+from shoplake.schemas import RAW_TABLES
 from shoplake.session import table_path
 from shoplake.sources import RawTables
 from shoplake.sources.snapshots import Pointer, SnapshotTable
 from shoplake.sources.upsert import NewestVersionTable, daily_sync_batch
-from shoplake.streaming.orders import _ltv_for
 from shoplake.streaming import stream_customer_ltv, stream_newest_versions, stream_revenue_monthly
+from shoplake.streaming.orders import _ltv_for
 
 
 def _rows(df, cols):
@@ -92,12 +93,14 @@ def test_streamed_ltv_matches_batch(spark, odd, tmp_path):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_customers_of_a_batch_are_not_gathered_in_the_driver(spark, odd, tmp_path):
-    orders, customers = (NewestVersionTable(spark, _fresh(tmp_path, n), "id", "updated_at", buckets=2) for n in ("oc", "cc"))
-    orders.merge(odd.orders)
-    customers.merge(odd.customers)
-    touched = SnapshotTable(spark, _fresh(tmp_path, "touched")).replace(odd.customers.select(F.col("id").cast("string").alias("customer_id")))
-    plan = _ltv_for(touched, orders, customers)._jdf.queryExecution().executedPlan().toString()
+def test_customers_of_a_batch_are_not_gathered_in_the_driver(spark, tmp_path):
+    stored = {}
+    for name in ("shop_orders", "shop_customers"):
+        rows = spark.range(9).select(*("id" if f.name == "id" else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_TABLES[name].fields))
+        stored[name] = NewestVersionTable(spark, _fresh(tmp_path, name), "id", "updated_at", buckets=2)
+        stored[name].merge(rows)
+    touched = SnapshotTable(spark, _fresh(tmp_path, "touched")).replace(spark.range(5).select(F.col("id").cast("string").alias("customer_id")))
+    plan = _ltv_for(touched, *stored.values())._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
