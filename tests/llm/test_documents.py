@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,16 @@ def test_anchors_of_a_full_slice_take_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 50 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_texts_of_a_large_batch_are_cut_in_small_parts():
+    texts = [f"{i:04}" * 1000 for i in range(10_000)]
+    rows = pa.StructArray.from_arrays([pa.array(range(10_000)), pa.array(texts)], ["doc_id", "text"])
+    batch = pa.RecordBatch.from_arrays([rows, pa.array([[{"start": 4, "end": 2**31 - 1}]] * 9_999 + [None])], names=["_row", "_spans"])
+    tracemalloc.start()
+    try:
+        left = [r for part in repeats.cut_rows(iter([batch]), "text") for r in zip(part["doc_id"].to_pylist(), part["n_removed"].to_pylist(), part["n_spans"].to_pylist())]
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+    assert left == [(i, 3996, 1) for i in range(9_999)] + [(9_999, 0, 0)]
