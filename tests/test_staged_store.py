@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake import jobs
 from shoplake.functions import json_scalar, parse_json_text
-from shoplake.functions.json import allow_repeated_keys
+from shoplake.functions.json import allow_repeated_keys, json_texts_sql
 from shoplake.plans import marts
 from shoplake.schemas import RAW_CUSTOMERS, RAW_ORDERS
 from shoplake.sources.snapshots import bucket_count
@@ -40,6 +40,24 @@ def test_scalars_come_back_as_written(spark, text, want):
     assert spark.createDataFrame([(text,)], "t string").select(json_scalar(parse_json_text("t"), "k")).first()[0] == want
 
 
+def test_texts_of_objects_and_arrays_follow_the_scalar_rule(spark):
+    allow_repeated_keys(spark)
+    # Values and broken documents made up for the test.
+    values = ["19.90", "1e3", "-0", "7", '"19.90"', '"{x"', "[1]", '{"k": 2}', "null", "true", "01", "NaN", "'s'", '"a: 5.0"', "1234567890123456789012345678901234567890"]
+    docs = [f'{{"k": {v}}}' for v in values] + ['{"k": 1, "k": null}', '{"k": 5} 6', '{"k": 5}, {"k": 6}', '[{"k": 5}]', "5", "", None]
+    rows = spark.createDataFrame([(d, None if d is None else f'[{d}, null, {{"k": "z"}}]') for d in docs], "doc string, many string")
+    for doc, want, one, each in rows.select("doc", json_scalar(parse_json_text("doc"), "k"), F.expr(f"{json_texts_sql('doc', ['k'])}.k"),
+                                            F.expr(f"{json_texts_sql('many', ['k'], many=True)}.k")).collect():
+        assert one == want, doc
+        if doc and (want is not None or doc == '{"k": null}'):
+            assert each == [want, None, "z"], doc
+
+
+def test_plain_documents_are_read_without_marking_numbers(spark, folder):
+    plan = jobs.stg_order_lines(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+
+
 def test_views_show_files_that_land_later(spark, folder):
     for model, before in (("stg_orders", 5), ("stg_order_lines", 5), ("stg_customers", 0)):
         assert getattr(jobs, model)(spark, folder).count() == before == spark.table(model).count()
