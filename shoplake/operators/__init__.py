@@ -1,6 +1,6 @@
 """Reusable DataFrame operators the models are composed from."""
 
-from shoplake.operators.topk import top_k_frequent, top_value
+from shoplake.operators.topk import most_frequent, top_k_frequent, top_value
 from shoplake.operators.latest import latest_per_key
 from shoplake.operators.history import type2_history
 from shoplake.operators.asof import asof_join
@@ -17,6 +17,7 @@ __all__ = [
     "join_null_safe",
     "latest_per_key",
     "link_components",
+    "most_frequent",
     "rank_score",
     "top_k_frequent",
     "top_value",

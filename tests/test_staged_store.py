@@ -95,6 +95,13 @@ def test_orders_and_lines_meet_without_a_shuffle(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_customer_mart_reads_the_lines_once(spark, folder):
+    store = jobs._Store(spark, folder)
+    lines = re.search(r"bucketed_\w+", store.lines._jdf.queryExecution().analyzed().toString()).group()
+    mart = marts.mart_customer_ltv(store.customers, store.orders, store.lines)
+    assert mart._jdf.queryExecution().optimizedPlan().toString().count(lines) == 1
+
+
 def test_buckets_stay_small_as_tables_grow(spark):
     for size in (200 << 20, 1 << 30, 8 << 30):
         assert size / bucket_count(spark, size) <= 16 << 20
