@@ -201,6 +201,8 @@ def test_production_release(spark, data_dir, tmp_path):
     source = RawTables(spark, folder)
     tables = {"shop_orders": source.orders, "shop_customers": source.customers}
     root = next(tmp_path.glob("**/releases"))
+    # Both builds of a run read the same staged copy.
+    assert {str(p.parent.parent.relative_to(root)) for p in root.glob("**/staged/stg_order_lines")} == {"."}
     for model in refresh.select_models():
         one, other = (refresh.read_model(tables, str(root), target, model) for target in ("development", "production"))
         assert one.count() == other.count() > 0
